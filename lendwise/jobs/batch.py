@@ -239,3 +239,125 @@ def extract_csv_roundtrip(spark: SparkSession, directory: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# DuckDB statements of what each job returns, over views named after the input tables.
+from lendwise.jobs.sql_fragments import (  # noqa: E402
+    CLEAN_COLUMNS_SQL, CLEAN_CTE, CLEANING_LOOKUP_CTE, EDGE_WS, ENCODING_LOOKUP_CTE, FILLED_CTE, RAW_CTE,
+    SERVING_CTE, TIDY_CTE, indicator_sql, installment_sql, issue_date_sql, length_sql, letter_sql, log_sql,
+)
+
+TIDY_LOANS_SQL = f"WITH {TIDY_CTE} SELECT * FROM tidy"
+
+IMPUTE_EMP_TITLE_BY_GROUP_SQL = f"""WITH {FILLED_CTE}
+SELECT loan_id, grade, home_ownership, emp_title FROM titled"""
+
+IMPUTE_EMP_LENGTH_BY_GROUP_SQL = f"""WITH {FILLED_CTE}
+SELECT loan_id, emp_title, annual_inc, {length_sql('emp_length', 0)} AS emp_length FROM filled"""
+
+IMPUTE_INT_RATE_GRADE_MEAN_SQL = f"""WITH {RAW_CTE},
+m AS (SELECT grade, avg(int_rate) AS m FROM raw WHERE int_rate IS NOT NULL AND grade IS NOT NULL GROUP BY 1)
+SELECT r.loan_id, r.grade, coalesce(r.int_rate, m.m) AS int_rate FROM raw r LEFT JOIN m ON r.grade = m.grade"""
+
+IMPUTE_INT_RATE_GRADE_MEDIAN_SQL = f"""WITH {RAW_CTE},
+m AS (SELECT grade, quantile_cont(int_rate, 0.5) AS m FROM raw WHERE int_rate IS NOT NULL AND grade IS NOT NULL
+      GROUP BY 1)
+SELECT r.loan_id, r.grade, coalesce(r.int_rate, m.m) AS int_rate FROM raw r LEFT JOIN m ON r.grade = m.grade"""
+
+
+def _mode_sql(column: str, source: str = "raw") -> str:
+    return (f"(SELECT {column} FROM (SELECT {column}, count(*) AS n FROM {source} WHERE {column} IS NOT NULL "
+            f"GROUP BY 1) ORDER BY n DESC, {column} LIMIT 1)")
+
+
+_TEXT_AND_FLAGS = ["customer_id", "emp_title", "emp_length", "home_ownership", "verification_status", "zip_code",
+                   "addr_state", "loan_status", "state", "term", "issue_date", "pymnt_plan", "type", "purpose",
+                   "description"]
+_NUMBERS = ["loan_id", "annual_inc", "annual_inc_joint", "avg_cur_bal", "tot_cur_bal", "loan_amount",
+            "funded_amount", "int_rate", "grade"]
+
+IMPUTE_BY_TYPE_SQL = f"""WITH {RAW_CTE}
+SELECT * REPLACE ({", ".join([f"coalesce({c}, 0) AS {c}" for c in _NUMBERS] + [f"coalesce({c}, {_mode_sql(c)}) AS {c}" for c in _TEXT_AND_FLAGS])})
+FROM raw"""
+
+LOAN_FEATURES_SQL = f"""WITH {RAW_CTE}, d AS (SELECT *, {issue_date_sql('issue_date')} AS d FROM raw)
+SELECT loan_id, CAST(month(d) AS INTEGER) AS month_number, CAST(year(d) AS INTEGER) AS issue_year,
+  strftime(d, '%Y-%m') AS issue_m_y, annual_inc >= loan_amount AS salary_can_cover,
+  {letter_sql('grade')} AS letter_grade,
+  {installment_sql('loan_amount', 'int_rate', "TRY_CAST(regexp_extract(term, '([0-9]+)', 1) AS INTEGER)")}
+    AS installment_per_month
+FROM d"""
+
+LOG_SCALE_COLUMNS_SQL = f"""WITH {RAW_CTE}
+SELECT loan_id, {", ".join(f"{log_sql(c)} AS {c}_log" for c in LOG_COLUMNS)} FROM raw"""
+
+GRADE_BANDS_SQL = f"""WITH {RAW_CTE}
+SELECT loan_id, grade, {letter_sql('grade')} AS grade_discretized, annual_inc,
+  CASE WHEN annual_inc IS NULL THEN NULL WHEN annual_inc <= 40000 THEN 'annual_inc_0'
+       WHEN annual_inc <= 60000 THEN 'annual_inc_1' WHEN annual_inc <= 90000 THEN 'annual_inc_2'
+       ELSE 'annual_inc_3' END AS annual_inc_discretized
+FROM raw"""
+
+LABEL_ENCODE_STATES_SQL = f"""WITH {RAW_CTE}, g AS (SELECT *, {letter_sql('grade')} AS letter_grade FROM raw),
+a AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS c FROM (SELECT DISTINCT addr_state AS v FROM g WHERE addr_state IS NOT NULL)),
+s AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS c FROM (SELECT DISTINCT state AS v FROM g WHERE state IS NOT NULL)),
+l AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS c FROM (SELECT DISTINCT letter_grade AS v FROM g WHERE letter_grade IS NOT NULL))
+SELECT g.loan_id, CAST(coalesce(a.c, -1) AS INTEGER) AS addr_state_encoded,
+  CAST(coalesce(s.c, -1) AS INTEGER) AS state_encoded, CAST(coalesce(l.c, -1) AS INTEGER) AS letter_grade_encoded
+FROM g LEFT JOIN a ON g.addr_state = a.v LEFT JOIN s ON g.state = s.v LEFT JOIN l ON g.letter_grade = l.v"""
+
+LABEL_ENCODE_DESC_SQL = f"""WITH {RAW_CTE},
+s AS (SELECT v, row_number() OVER (ORDER BY v DESC) - 1 AS c FROM (SELECT DISTINCT state AS v FROM raw WHERE state IS NOT NULL)),
+p AS (SELECT v, row_number() OVER (ORDER BY v DESC) - 1 AS c FROM (SELECT DISTINCT purpose AS v FROM raw WHERE purpose IS NOT NULL))
+SELECT raw.loan_id, CAST(coalesce(s.c, -1) AS INTEGER) AS state_encoded, CAST(coalesce(p.c, -1) AS INTEGER) AS purpose_encoded
+FROM raw LEFT JOIN s ON raw.state = s.v LEFT JOIN p ON raw.purpose = p.v"""
+
+LOAN_CLEAN_STAGE_SQL = f"WITH {CLEAN_CTE} SELECT {CLEAN_COLUMNS_SQL} FROM clean"
+
+CLEANING_LOOKUP_SQL = f"WITH {CLEANING_LOOKUP_CTE} SELECT * FROM cleaning_lookup"
+
+ENCODING_LOOKUP_SQL = f"WITH {ENCODING_LOOKUP_CTE} SELECT * FROM encoding_lookup"
+
+SERVING_TABLE_LOAD_SQL = f"WITH {SERVING_CTE} SELECT * FROM serving"
+
+SERVING_BOOTSTRAP_SQL = SERVING_TABLE_LOAD_SQL
+
+LOAN_REPORTING_VIEW_SQL = f"""WITH {CLEAN_CTE}
+SELECT loan_id, grade, {letter_sql('grade')} AS letter_grade, state, loan_amount, annual_inc_currency AS annual_inc,
+  replace(translate(lower(loan_status), ' -', '__'), '_', ' ') AS loan_status,
+  CAST(month(issue_date) AS INTEGER) AS month_number, CAST(year(issue_date) AS INTEGER) AS issue_year,
+  strftime(issue_date, '%Y-%m') AS issue_m_y
+FROM clean"""
+
+_SOURCES_CTE = f"""src AS (
+  SELECT CASE WHEN trim(upper(home_ownership), {EDGE_WS}) = 'ANY' THEN 'OTHER' ELSE trim(upper(home_ownership), {EDGE_WS}) END AS home_ownership,
+    verification_status, purpose,
+    CASE WHEN trim(lower(type), {EDGE_WS}) = 'joint app' THEN 'joint' ELSE trim(lower(type), {EDGE_WS}) END AS type,
+    loan_status
+  FROM loan_extract)"""
+
+CATEGORY_VOCABULARY_SQL = f"""WITH {_SOURCES_CTE},
+lv AS (SELECT column_name, translate(lower(value), ' -', '__') AS level FROM src
+       UNPIVOT INCLUDE NULLS (value FOR column_name IN (home_ownership, verification_status, purpose, type, loan_status))),
+c AS (SELECT column_name, level, count(*) AS n_rows FROM lv WHERE level IS NOT NULL GROUP BY ALL)
+SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY level) - 1 AS INTEGER) AS position,
+  n_rows FROM c"""
+
+ONE_HOT_DECODE_STATUS_SQL = """SELECT loan_id, replace(translate(lower(loan_status), ' -', '__'), '_', ' ') AS loan_status_decoded
+FROM loan_extract"""
+
+LOOKUP_MERGE_SQL = ENCODING_LOOKUP_SQL
+
+STATE_NAME_ENRICH_SQL = """WITH d AS (SELECT state_code, min(state_name) AS n FROM state_dim WHERE state_code IS NOT NULL GROUP BY 1)
+SELECT l.loan_id, l.addr_state, coalesce(d.n, 'Unknown') AS state_name
+FROM loan_extract l LEFT JOIN d ON l.addr_state = d.state_code"""
+
+TOP_LOANS_BY_AMOUNT_SQL = f"""WITH {RAW_CTE}
+SELECT CAST(row_number() OVER (ORDER BY loan_amount DESC NULLS LAST, loan_id) AS INTEGER) AS position,
+  loan_id, loan_amount, grade, addr_state FROM raw ORDER BY loan_amount DESC NULLS LAST, loan_id LIMIT 100"""
+
+EXPORT_READY_SQL = f"""WITH {TIDY_CTE}, dated AS (SELECT * REPLACE (strftime(issue_date, '%Y-%m-%d') AS issue_date) FROM tidy)
+SELECT * REPLACE ({", ".join([f"coalesce({c}, 0) AS {c}" for c in _NUMBERS + ['term']] + [f"coalesce({c}, {_mode_sql(c, 'dated')}) AS {c}" for c in _TEXT_AND_FLAGS if c != 'term'])})
+FROM dated"""
+
+EXTRACT_CSV_ROUNDTRIP_SQL = "SELECT * FROM loan_extract"
