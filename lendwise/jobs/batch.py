@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendwise.functions import discretize, letter_grade, log1p, parse_emp_length
 from lendwise.functions.text import tidy_lower, tidy_upper
+from lendwise.jobs.sql_fragments import (
+    CLEAN_COLUMNS_SQL, CLEAN_CTE, CLEANING_LOOKUP_CTE, EDGE_WS, ENCODING_LOOKUP_CTE, FILLED_CTE, RAW_CTE,
+    SERVING_CTE, TIDY_CTE, installment_sql, issue_date_sql, length_sql, letter_sql, log_sql,
+)
 from lendwise.operators import fill
 from lendwise.operators.encode import (
     apply_label_codes, collect_levels, decode_one_hot, fit_label_codes, fit_levels, one_hot,
@@ -242,10 +246,6 @@ __all__ = [n for n in dir() if not n.startswith("_")]
 
 
 # DuckDB statements of what each job returns, over views named after the input tables.
-from lendwise.jobs.sql_fragments import (  # noqa: E402
-    CLEAN_COLUMNS_SQL, CLEAN_CTE, CLEANING_LOOKUP_CTE, EDGE_WS, ENCODING_LOOKUP_CTE, FILLED_CTE, RAW_CTE,
-    SERVING_CTE, TIDY_CTE, indicator_sql, installment_sql, issue_date_sql, length_sql, letter_sql, log_sql,
-)
 
 TIDY_LOANS_SQL = f"WITH {TIDY_CTE} SELECT * FROM tidy"
 
