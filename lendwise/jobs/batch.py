@@ -361,3 +361,22 @@ SELECT * REPLACE ({", ".join([f"coalesce({c}, 0) AS {c}" for c in _NUMBERS + ['t
 FROM dated"""
 
 EXTRACT_CSV_ROUNDTRIP_SQL = "SELECT * FROM loan_extract"
+
+
+def state_page_extract(spark: SparkSession, directory: str) -> DataFrame:
+    """Name and code cells of every table body row across the scraped state pages."""
+    from lendwise.sources.pages import extract_name_code
+
+    return extract_name_code(read_table(spark, directory, "state_pages").select("page_id", "html"))
+
+
+STATE_PAGE_EXTRACT_SQL = r"""WITH p AS (SELECT DISTINCT page_id, html FROM state_pages),
+r AS (SELECT page_id, flatten(list_transform(regexp_extract_all(html, '(?is)<tbody(?:\s[^>]*)?>(.*?)</tbody\s*>', 1),
+        lambda b: regexp_extract_all(b, '(?is)<tr(?:\s[^>]*)?>(.*?)</tr\s*>', 1))) AS rws FROM p),
+c AS (SELECT page_id, list_filter(list_transform(rws, lambda x: regexp_extract_all(x, '(?is)<td(?:\s[^>]*)?>(.*?)</td\s*>', 1)),
+        lambda y: len(y) >= 3) AS cells FROM r),
+u AS (SELECT page_id, unnest(cells) AS cell, unnest(generate_series(1, len(cells))) AS rn FROM c),
+t AS (SELECT page_id, rn, list_transform(cell, lambda z: trim(regexp_replace(replace(replace(replace(replace(replace(replace(
+        regexp_replace(z, '<[^>]*>', '', 'g'), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&nbsp;', ' '),
+        '&amp;', '&'), '\s+', ' ', 'g'), ' ')) AS txt FROM u)
+SELECT page_id, CAST(rn AS INTEGER) AS row_number, txt[1] AS state_name, txt[3] AS state_code FROM t"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendwise.functions.text import tidy_lower
-from lendwise.jobs.sql_fragments import CLEAN_CTE
+from lendwise.jobs.sql_fragments import (
+    CLEAN_CTE, CLEANING_LOOKUP_PART, EDGE_WS, ENCODING_LOOKUP_PART, RAW_CTE, SERVING_LEVEL_SQL, indicator_sql,
+    installment_sql, issue_date_sql, length_sql, letter_sql, log_sql,
+)
 from lendwise.plans import cleaning, serving
 from lendwise.plans.transform import fit_encoding_lookup, tidy_sources
 from lendwise.sources.files import read_loans, read_table
@@ -103,6 +105,128 @@ def loan_stream_capture(spark: SparkSession, directory: str) -> DataFrame:
                          F.lit(appended.count()).cast("long").alias("loans_appended"))
 
 
-__all__ = ["loan_stream_decode", "loan_stream_until_eof", "stream_fill_statistics", "stream_impute_from_history",
-           "stream_one_hot_fixed", "stream_lookup_codes", "stream_new_loans", "loan_stream_ingest",
-           "loan_stream_capture", "tidy_lower", "CLEAN_CTE"]
+
+
+# DuckDB statements of what each job returns. Bare NaN is not JSON, so it is
+# rewritten to null before parsing, which is how the decoder reads it.
+
+def _typed_sql() -> str:
+    from lendwise.schema import MESSAGE_NAMES, RAW_FIELDS
+
+    cols = []
+    for name, dtype in RAW_FIELDS:
+        t = f"""json_extract_string(ov, '$."{MESSAGE_NAMES[name]}"')"""
+        kind = dtype.simpleString()
+        if kind == "bigint":
+            expr = (f"CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS BIGINT) "
+                    f"WHEN TRY_CAST({t} AS DOUBLE) = floor(TRY_CAST({t} AS DOUBLE)) THEN CAST(TRY_CAST({t} AS DOUBLE) AS BIGINT) END")
+        elif kind == "double":
+            expr = f"CASE WHEN isnan(TRY_CAST({t} AS DOUBLE)) THEN NULL ELSE TRY_CAST({t} AS DOUBLE) END"
+        elif kind == "boolean":
+            expr = f"CASE {t} WHEN 'true' THEN true WHEN 'false' THEN false END"
+        else:
+            expr = t
+        cols.append(f"{expr} AS {name}")
+    return ",\n    ".join(cols)
+
+
+FEED_CTE = f"""m AS (SELECT *, regexp_replace(msg_value, ':\\s*NaN\\s*([,}}])', ': null\\1', 'g') AS v FROM loan_messages),
+f AS (SELECT *, coalesce(trim(msg_value, {EDGE_WS}) = '"EOF"', false) AS is_marker,
+        CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END AS is_object FROM m),
+e AS (SELECT kafka_partition, min(kafka_offset) AS end_offset FROM f WHERE is_marker GROUP BY 1),
+k AS (SELECT f.*, e.end_offset FROM f LEFT JOIN e USING (kafka_partition)
+      WHERE e.end_offset IS NULL OR f.kafka_offset < e.end_offset),
+decoded AS (SELECT kafka_partition, kafka_offset, kafka_ts,
+    {_typed_sql()}
+  FROM (SELECT *, CASE WHEN is_object THEN v END AS ov FROM k) WHERE is_object)"""
+
+LOAN_STREAM_DECODE_SQL = f"WITH {FEED_CTE} SELECT * FROM decoded"
+
+LOAN_STREAM_UNTIL_EOF_SQL = f"""WITH {FEED_CTE},
+p AS (SELECT DISTINCT kafka_partition FROM f),
+c AS (SELECT kafka_partition, count(*) FILTER (WHERE is_object) AS data_messages,
+        count(*) FILTER (WHERE NOT is_object AND NOT is_marker) AS invalid_messages FROM k GROUP BY 1)
+SELECT p.kafka_partition, e.end_offset, coalesce(c.data_messages, 0) AS data_messages,
+  coalesce(c.invalid_messages, 0) AS invalid_messages
+FROM p LEFT JOIN e ON p.kafka_partition = e.kafka_partition LEFT JOIN c ON p.kafka_partition = c.kafka_partition"""
+
+_STATS_CTE = f"""{CLEAN_CTE},
+stats AS (SELECT
+  (SELECT emp_title FROM (SELECT emp_title, count(*) AS n FROM clean WHERE emp_title IS NOT NULL GROUP BY 1)
+     ORDER BY n DESC, emp_title LIMIT 1) AS emp_title_mode,
+  (SELECT emp_length FROM (SELECT emp_length, count(*) AS n FROM clean WHERE emp_length IS NOT NULL GROUP BY 1)
+     ORDER BY n DESC, emp_length LIMIT 1) AS emp_length_mode,
+  (SELECT avg(int_rate) FROM clean) AS int_rate_mean)"""
+
+STREAM_FILL_STATISTICS_SQL = f"WITH {_STATS_CTE} SELECT * FROM stats"
+
+STREAM_IMPUTE_FROM_HISTORY_SQL = f"""WITH {_STATS_CTE}, {FEED_CTE}
+SELECT kafka_partition, kafka_offset, loan_id,
+  coalesce(trim(lower(emp_title), {EDGE_WS}), stats.emp_title_mode) AS emp_title,
+  coalesce({length_sql('emp_length', 0)}, stats.emp_length_mode) AS emp_length,
+  coalesce(int_rate, stats.int_rate_mean) AS int_rate, coalesce(annual_inc_joint, annual_inc) AS annual_inc_joint
+FROM decoded, stats"""
+
+_TIDY_SOURCES = f"""CASE WHEN trim(upper(home_ownership), {EDGE_WS}) = 'ANY' THEN 'OTHER' ELSE trim(upper(home_ownership), {EDGE_WS}) END AS home_ownership,
+    verification_status, purpose, loan_status,
+    CASE WHEN trim(lower(type), {EDGE_WS}) = 'joint app' THEN 'joint' ELSE trim(lower(type), {EDGE_WS}) END AS type"""
+
+_INDICATORS = ", ".join(f"{indicator_sql(src, lvl)} AS {src}_{lvl}" for src, lvls in SERVING_LEVEL_SQL.items()
+                        for lvl in lvls)
+
+STREAM_ONE_HOT_FIXED_SQL = f"""WITH {FEED_CTE}, s AS (SELECT kafka_partition, kafka_offset, {_TIDY_SOURCES} FROM decoded)
+SELECT kafka_partition, kafka_offset, {_INDICATORS} FROM s"""
+
+_LOOKUP_CTE = RAW_CTE + ",\n" + CLEANING_LOOKUP_PART + ",\n" + ENCODING_LOOKUP_PART
+
+STREAM_LOOKUP_CODES_SQL = f"""WITH {_LOOKUP_CTE}, {FEED_CTE}
+SELECT d.kafka_partition, d.kafka_offset,
+  CAST(coalesce(TRY_CAST(a.imputed AS INTEGER), -1) AS INTEGER) AS addr_state_encoded,
+  CAST(coalesce(TRY_CAST(s.imputed AS INTEGER), -1) AS INTEGER) AS state_encoded,
+  CAST(coalesce(TRY_CAST(l.imputed AS INTEGER), -1) AS INTEGER) AS letter_grade_encoded,
+  coalesce(el.imputed, d.emp_length) AS emp_length_mapped,
+  coalesce(ho.imputed, trim(upper(d.home_ownership), {EDGE_WS})) AS home_ownership_mapped
+FROM decoded d
+LEFT JOIN encoding_lookup a ON a."column" = 'addr_state' AND a.original = d.addr_state
+LEFT JOIN encoding_lookup s ON s."column" = 'state' AND s.original = d.state
+LEFT JOIN encoding_lookup l ON l."column" = 'letter_grade' AND l.original = {letter_sql('d.grade')}
+LEFT JOIN encoding_lookup el ON el."column" = 'emp_length' AND el.original = d.emp_length
+LEFT JOIN encoding_lookup ho ON ho."column" = 'home_ownership' AND ho.original = trim(upper(d.home_ownership), {EDGE_WS})"""
+
+STREAM_NEW_LOANS_SQL = f"""WITH {FEED_CTE}
+SELECT loan_id, arg_min(kafka_partition, (kafka_partition, kafka_offset)) AS kafka_partition,
+  arg_min(kafka_offset, (kafka_partition, kafka_offset)) AS kafka_offset, count(*) AS deliveries
+FROM decoded WHERE loan_id IS NOT NULL AND loan_id NOT IN (SELECT loan_id FROM loan_extract WHERE loan_id IS NOT NULL)
+GROUP BY 1"""
+
+LOAN_STREAM_INGEST_SQL = f"""WITH {_STATS_CTE}, {CLEANING_LOOKUP_PART}, {ENCODING_LOOKUP_PART}, {FEED_CTE},
+t AS (SELECT kafka_partition, kafka_offset, loan_id, customer_id,
+    coalesce(trim(lower(emp_title), {EDGE_WS}), stats.emp_title_mode) AS emp_title,
+    coalesce({length_sql('emp_length', 0)}, stats.emp_length_mode) AS emp_length,
+    {_TIDY_SOURCES.replace("verification_status, purpose, loan_status,", "verification_status, purpose, loan_status, description,")},
+    annual_inc, coalesce(annual_inc_joint, annual_inc) AS annual_inc_joint, zip_code, addr_state, avg_cur_bal, tot_cur_bal,
+    loan_amount, state, funded_amount, TRY_CAST(regexp_extract(term, '([0-9]+)', 1) AS INTEGER) AS term,
+    coalesce(int_rate, stats.int_rate_mean) AS int_rate, grade, {issue_date_sql('issue_date')} AS issue_date, pymnt_plan
+  FROM decoded, stats WHERE loan_id IS NOT NULL),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY kafka_partition, kafka_offset) AS rn FROM t)
+           WHERE rn = 1 AND loan_id NOT IN (SELECT loan_id FROM loan_extract WHERE loan_id IS NOT NULL))
+SELECT c.loan_id, c.customer_id, c.emp_title, c.emp_length, {log_sql('c.annual_inc')} AS annual_inc,
+  {log_sql('c.annual_inc_joint')} AS annual_inc_joint, c.zip_code, c.addr_state, {log_sql('c.avg_cur_bal')} AS avg_cur_bal,
+  {log_sql('c.tot_cur_bal')} AS tot_cur_bal, {log_sql('c.loan_amount')} AS loan_amount, c.state,
+  {log_sql('c.funded_amount')} AS funded_amount, c.term, c.int_rate, c.grade, c.issue_date, c.pymnt_plan,
+  trim(lower(c.description), {EDGE_WS}) AS description, CAST(month(c.issue_date) AS INTEGER) AS month_number,
+  c.annual_inc >= c.loan_amount AS salary_can_cover, {letter_sql('c.grade')} AS letter_grade,
+  {log_sql(installment_sql('c.loan_amount', 'c.int_rate', 'c.term'))} AS installment_per_month,
+  CAST(coalesce(TRY_CAST(a.imputed AS INTEGER), -1) AS INTEGER) AS addr_state_encoded,
+  CAST(coalesce(TRY_CAST(s.imputed AS INTEGER), -1) AS INTEGER) AS state_encoded,
+  CAST(coalesce(TRY_CAST(l.imputed AS INTEGER), -1) AS INTEGER) AS letter_grade_encoded,
+  {", ".join(f"{indicator_sql('c.' + src, lvl)} AS {src}_{lvl}" for src, lvls in SERVING_LEVEL_SQL.items() for lvl in lvls)}
+FROM firsts c
+LEFT JOIN encoding_lookup a ON a."column" = 'addr_state' AND a.original = c.addr_state
+LEFT JOIN encoding_lookup s ON s."column" = 'state' AND s.original = c.state
+LEFT JOIN encoding_lookup l ON l."column" = 'letter_grade' AND l.original = {letter_sql('c.grade')}"""
+
+LOAN_STREAM_CAPTURE_SQL = f"""WITH {FEED_CTE}
+SELECT (SELECT count(*) FROM k WHERE NOT is_marker) AS messages_received, (SELECT count(*) FROM decoded) AS loans_decoded,
+  (SELECT count(DISTINCT loan_id) FROM decoded WHERE loan_id IS NOT NULL
+     AND loan_id NOT IN (SELECT loan_id FROM loan_extract WHERE loan_id IS NOT NULL)) AS loans_appended"""
