@@ -29,12 +29,12 @@ DENSITY_COLUMNS = ["loan_amount", "annual_inc"]
 
 def missing_profile(spark: SparkSession, directory: str) -> DataFrame:
     """Null count and percentage, type and exact distinct count of every column, most incomplete first."""
-    return profile.missing_profile(read_loans(spark, directory))
+    return profile.missing_profile(read_loans(spark, directory, spread_input=True))
 
 
 def approx_missing_profile(spark: SparkSession, directory: str) -> DataFrame:
     """The null profile with distinct counts estimated (exact for small counts)."""
-    return profile.missing_profile(read_loans(spark, directory), exact=False)
+    return profile.missing_profile(read_loans(spark, directory, spread_input=True), exact=False)
 
 
 def completeness_check(spark: SparkSession, directory: str) -> DataFrame:
@@ -46,13 +46,13 @@ def completeness_check(spark: SparkSession, directory: str) -> DataFrame:
 
 def post_impute_completeness(spark: SparkSession, directory: str) -> DataFrame:
     """Null count and fraction of every column of the cleaning stage's output."""
-    clean = cleaning.clean(read_loans(spark, directory), Workspace(spark, name="post-impute"))
+    clean = cleaning.clean(read_loans(spark, directory, spread_input=True), Workspace(spark, name="post-impute"))
     return profile.null_fractions(clean.select(*CLEAN_COLUMNS))
 
 
 def describe_numeric(spark: SparkSession, directory: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, interpolated quartiles and maximum per numeric column."""
-    return profile.numeric_summary(read_loans(spark, directory), NUMERIC_PROFILE_COLUMNS)
+    return profile.numeric_summary(read_loans(spark, directory, spread_input=True), NUMERIC_PROFILE_COLUMNS)
 
 
 def describe_categorical(spark: SparkSession, directory: str) -> DataFrame:
@@ -88,12 +88,12 @@ def income_quartiles(spark: SparkSession, directory: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, directory: str) -> DataFrame:
     """Pairwise Pearson correlation of the numeric columns over rows where both are present."""
-    return stats.correlation_matrix(read_loans(spark, directory), CORRELATION_COLUMNS)
+    return stats.correlation_matrix(read_loans(spark, directory, spread_input=True), CORRELATION_COLUMNS)
 
 
 def rank_correlations(spark: SparkSession, directory: str) -> DataFrame:
     """Numeric columns ranked by correlation with the interest rate."""
-    return stats.rank_correlations(read_loans(spark, directory), "int_rate", CORRELATION_COLUMNS)
+    return stats.rank_correlations(read_loans(spark, directory, spread_input=True), "int_rate", CORRELATION_COLUMNS)
 
 
 def histogram(spark: SparkSession, directory: str, bins: int = 20) -> DataFrame:

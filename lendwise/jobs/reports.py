@@ -70,7 +70,7 @@ def grade_share(spark: SparkSession, directory: str) -> DataFrame:
 
 def loan_analysis_table(spark: SparkSession, directory: str) -> DataFrame:
     """The analysis table: fills by type, encodings, grade bands and previous-loan features."""
-    return analysis.analysis_table(read_loans(spark, directory), Workspace(spark, name="analysis"))
+    return analysis.analysis_table(read_loans(spark, directory, spread_input=True), Workspace(spark, name="analysis"))
 
 
 def previous_by_grade(spark: SparkSession, directory: str) -> DataFrame:

@@ -68,13 +68,13 @@ def fit_levels(df: DataFrame, sources: Sequence[str],
 
 def collect_levels(vocabulary: DataFrame, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
     """Driver-side {source: [levels in order]}; raises instead of truncating a huge vocabulary."""
-    sizes = vocabulary.groupBy("column_name").count().collect()
-    too_big = [r["column_name"] for r in sizes if r["count"] > max_levels]
-    if too_big:
-        raise ValueError(f"more than {max_levels} levels in {too_big}; not a categorical column")
+    rows = vocabulary.where(F.col("position") <= max_levels).select("column_name", "level", "position").collect()
     levels: dict[str, list[str]] = {}
-    for r in vocabulary.orderBy("column_name", "position").select("column_name", "level").collect():
+    for r in sorted(rows, key=lambda r: (r["column_name"], r["position"])):
         levels.setdefault(r["column_name"], []).append(r["level"])
+    too_big = [c for c, lv in levels.items() if len(lv) > max_levels]
+    if too_big:
+        raise ValueError(f"more than {max_levels} levels in {too_big}; not a categorical column")
     return levels
 
 

@@ -39,9 +39,12 @@ def fill_group_mode(df: DataFrame, column: str, keys: Sequence[str], ws: Workspa
     frequent value of the whole table (when ``fallback``). Ties: smallest value.
     """
     counts = modes.value_counts(df, column, keys)
+    if ws is not None:
+        # one pass over the input serves both the group modes and the overall mode
+        counts = ws.materialize(counts, f"counts_{column}_by_{'_'.join(keys)}")
     group = modes.group_modes(counts, column, keys, "_group_mode")
     overall = modes.overall_mode(counts, column) if fallback else None
-    joined = _attach(df, group, keys, ws, f"mode_{column}_by_{'_'.join(keys)}")
+    joined = df.join(group, on=list(keys), how="left")
     fill = F.coalesce(F.col(column), F.col("_group_mode"), F.lit(overall).cast(df.schema[column].dataType))
     return _keep_order(joined.withColumn(column, fill), df.columns)
 

@@ -55,8 +55,9 @@ def missing_profile(df: DataFrame, exact: bool = True, hide_complete: bool = Fal
         limit = exact_below * (1.0 + 6 * relative_error)
         small = [i for i, _ in enumerate(cols) if values[f"d{i}"] <= limit]
         if small:
-            values.update(df.agg(*[F.count_distinct(present(df, cols[i])).alias(f"d{i}") for i in small])
-                          .first().asDict())
+            # these columns have at most about ``limit`` values, so their sets stay small
+            values.update(df.agg(*[F.size(F.collect_set(present(df, cols[i]))).cast("long").alias(f"d{i}")
+                                   for i in small]).first().asDict())
         schema = T.StructType([T.StructField(k, T.LongType()) for k in values])
         one = df.sparkSession.createDataFrame([tuple(values[k] for k in values)], schema)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"),
@@ -165,17 +166,45 @@ def duplicate_rows(df: DataFrame, key: str) -> DataFrame:
         F.coalesce("exact_duplicates", F.lit(0)).cast("long").alias("exact_duplicates"))
 
 
+def _index_pairs(n: int, ordered: bool) -> Column:
+    """Array of (i, j) index pairs built at run time: i != j if ``ordered``, else i < j.
+
+    Generating the pairs with ``sequence`` keeps the expression small; a
+    literal array of hundreds of structs is slow for the analyzer.
+    """
+    idx = F.sequence(F.lit(0), F.lit(n - 1))
+    return F.flatten(F.transform(idx, lambda i: F.transform(
+        F.filter(idx, lambda j: (j != i) if ordered else (j > i)),
+        lambda j: F.struct(i.alias("i"), j.alias("j")))))
+
+
 def duplicate_columns(df: DataFrame) -> DataFrame:
-    """Pairs of same-typed columns equal (NULL-safely) on every row, in one pass."""
-    types = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-    pairs = [(a, b) for i, (a, ta) in enumerate(types) for (b, tb) in types[i + 1:] if ta == tb]
-    if not pairs:
+    """Pairs of same-typed columns equal (NULL-safely) on every row, in one pass.
+
+    Columns of one type form an array; each row yields one equality flag per
+    pair within it, and the flags are combined per pair.
+    """
+    by_type: dict[str, list[str]] = {}
+    for f in df.schema.fields:
+        by_type.setdefault(f.dataType.simpleString(), []).append(f.name)
+    groups = [(t, cols) for t, cols in by_type.items() if len(cols) > 1]
+    if not groups:
         return df.sparkSession.createDataFrame([], "column_a string, column_b string")
-    one = df.agg(*[F.coalesce(F.bool_and(F.col(a).eqNullSafe(F.col(b))), F.lit(True)).alias(f"p{i}")
-                   for i, (a, b) in enumerate(pairs)])
-    entries = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"p{i}").alias("same"))
-               for i, (a, b) in enumerate(pairs)]
-    return _per_column(one, entries).where("same").select("column_a", "column_b")
+    flags = []
+    for g, (_, cols) in enumerate(groups):
+        values = F.array(*[F.col(c) for c in cols])
+        names = F.array(*[F.lit(c) for c in cols])
+        flags.append(F.transform(_index_pairs(len(cols), ordered=False), lambda p: F.struct(
+            F.element_at(names, p["i"] + 1).alias("column_a"), F.element_at(names, p["j"] + 1).alias("column_b"),
+            F.element_at(values, p["i"] + 1).eqNullSafe(F.element_at(values, p["j"] + 1)).alias("same"))))
+    entries = F.flatten(F.array(*flags)) if len(flags) > 1 else flags[0]
+    per_pair = df.select(F.explode(entries).alias("e")).select("e.*").groupBy("column_a", "column_b").agg(
+        F.bool_and("same").alias("same"))
+    # an empty table yields no flags: every pair is then equal on every row
+    if df.isEmpty():
+        pairs = [(a, b) for _, cols in groups for i, a in enumerate(cols) for b in cols[i + 1:]]
+        return df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
+    return per_pair.where("same").select("column_a", "column_b")
 
 
 def co_missingness(df: DataFrame) -> DataFrame:
@@ -190,19 +219,19 @@ def co_missingness(df: DataFrame) -> DataFrame:
     mask = sum((F.when(is_missing(df, c), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)),
                F.lit(0)).cast("long")
     patterns = df.select(mask.alias("mask")).groupBy("mask").agg(F.count(F.lit(1)).alias(COUNT))
-    pairs = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(i).alias("ia"), F.lit(b).alias("column_b"),
-                               F.lit(j).alias("ib"))
-                      for i, a in enumerate(cols) for j, b in enumerate(cols) if i != j])
-    per_pair = patterns.select("mask", COUNT, F.explode(pairs).alias("p")).select("mask", COUNT, "p.*")
+    names = F.array(*[F.lit(c) for c in cols])
+    per_pair = patterns.select("mask", COUNT, F.explode(_index_pairs(len(cols), ordered=True)).alias("p")).select(
+        "mask", COUNT, F.col("p.i").alias("i"), F.col("p.j").alias("j"))
 
     def has(idx: str) -> Column:
         return F.expr(f"shiftright(mask, {idx}) % 2 = 1")
 
-    counts = per_pair.groupBy("column_a", "column_b").agg(
-        F.sum(F.when(has("ia"), F.col(COUNT)).otherwise(0)).alias("a_missing"),
-        F.sum(F.when(has("ia") & has("ib"), F.col(COUNT)).otherwise(0)).alias("b_missing"))
+    counts = per_pair.groupBy("i", "j").agg(
+        F.sum(F.when(has("i"), F.col(COUNT)).otherwise(0)).alias("a_missing"),
+        F.sum(F.when(has("i") & has("j"), F.col(COUNT)).otherwise(0)).alias("b_missing"))
     return counts.where(F.col("a_missing") > 0).select(
-        "column_a", "column_b", F.col("a_missing").cast("long"), F.col("b_missing").cast("long"),
+        F.element_at(names, F.col("i") + 1).alias("column_a"), F.element_at(names, F.col("j") + 1).alias("column_b"),
+        F.col("a_missing").cast("long"), F.col("b_missing").cast("long"),
         (F.col("a_missing") - F.col("b_missing")).cast("long").alias("b_present"),
         (F.col("b_missing") / F.col("a_missing")).alias("share_b_missing"))
 

@@ -38,29 +38,32 @@ def _pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, each over rows where both values are present.
 
-    One pass computes co-moments of every unordered pair; both orders read the
-    same value, so the matrix is exactly symmetric. NULL when fewer than two
-    rows or a zero variance; the diagonal is 1 where defined.
+    Each row is unfolded into one entry per unordered column pair (built at run
+    time from index sequences) and the co-moments are aggregated per pair, which
+    stays in generated code however many columns there are. Both orders of a
+    pair read the same value, so the matrix is exactly symmetric. NULL when
+    fewer than two rows or a zero variance; the diagonal is 1 where defined.
     """
     num = numeric_view(df, columns)
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    aggs = []
-    for k, (i, j) in enumerate(pairs):
-        y, x = F.col(columns[i]), F.col(columns[j])
-        aggs += [F.regr_sxy(y, x).alias(f"xy{k}"), F.regr_sxx(y, x).alias(f"xx{k}"),
-                 F.regr_syy(y, x).alias(f"yy{k}")]
-    one = num.agg(*aggs)
-    entries = []
-    for k, (i, j) in enumerate(pairs):
-        r = _pearson(F.col(f"xy{k}"), F.col(f"xx{k}"), F.col(f"yy{k}"))
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        entries.append(F.struct(F.lit(columns[i]).alias("column_a"), F.lit(columns[j]).alias("column_b"),
-                                r.alias("corr")))
-        if i != j:
-            entries.append(F.struct(F.lit(columns[j]).alias("column_a"), F.lit(columns[i]).alias("column_b"),
-                                    r.alias("corr")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    n = len(columns)
+    values = F.array(*[F.col(c) for c in columns])
+    idx = F.sequence(F.lit(0), F.lit(n - 1))
+    pairs = F.flatten(F.transform(idx, lambda i: F.transform(F.filter(idx, lambda j: j >= i), lambda j: F.struct(
+        i.alias("i"), j.alias("j"), F.element_at(values, j + 1).alias("x"), F.element_at(values, i + 1).alias("y")))))
+    moments = num.select(F.explode(pairs).alias("e")).select("e.*").groupBy("i", "j").agg(
+        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    names = F.array(*[F.lit(c) for c in columns])
+    r = _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"))
+    corr = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
+    a, b = F.element_at(names, F.col("i") + 1), F.element_at(names, F.col("j") + 1)
+    both = F.array(F.struct(a.alias("column_a"), b.alias("column_b"), corr.alias("corr")),
+                   F.struct(b.alias("column_a"), a.alias("column_b"), corr.alias("corr")))
+    out = moments.select(F.explode(both).alias("e")).select("e.*").dropDuplicates(["column_a", "column_b"])
+    # pairs whose columns are never both present still get a row, with NULL
+    grid = df.sparkSession.range(1).select(F.explode(F.flatten(F.transform(idx, lambda i: F.transform(
+        idx, lambda j: F.struct(F.element_at(names, i + 1).alias("column_a"),
+                                F.element_at(names, j + 1).alias("column_b")))))).alias("g")).select("g.*")
+    return grid.join(out, ["column_a", "column_b"], "left")
 
 
 def rank_correlations(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:

@@ -31,9 +31,30 @@ def nulls_for_nan(df: DataFrame) -> DataFrame:
     ])
 
 
-def read_loans(spark: SparkSession, directory: str, name: str = "loan_extract") -> DataFrame:
-    """The raw loan extract with NaN read as NULL."""
-    return nulls_for_nan(read_table(spark, directory, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by a single task; spreading
+    it lets the per-row work that follows (tidying, parsing) use every core.
+    Inputs that are already split (any table of real size) pass through
+    untouched, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_loans(spark: SparkSession, directory: str, name: str = "loan_extract",
+               spread_input: bool = False) -> DataFrame:
+    """The raw loan extract with NaN read as NULL.
+
+    ``spread_input`` is for jobs that make several passes or heavy per-row work
+    over the extract (stages, fits): an extract that arrives in one piece is
+    then spread over the cores first.
+    """
+    df = nulls_for_nan(read_table(spark, directory, name))
+    return spread(df) if spread_input else df
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
