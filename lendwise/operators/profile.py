@@ -181,30 +181,18 @@ def _index_pairs(n: int, ordered: bool) -> Column:
 def duplicate_columns(df: DataFrame) -> DataFrame:
     """Pairs of same-typed columns equal (NULL-safely) on every row, in one pass.
 
-    Columns of one type form an array; each row yields one equality flag per
-    pair within it, and the flags are combined per pair.
+    One integer aggregate per candidate pair records whether the two columns
+    ever differ; the handful of flags then name the pairs that never do.
     """
-    by_type: dict[str, list[str]] = {}
-    for f in df.schema.fields:
-        by_type.setdefault(f.dataType.simpleString(), []).append(f.name)
-    groups = [(t, cols) for t, cols in by_type.items() if len(cols) > 1]
-    if not groups:
-        return df.sparkSession.createDataFrame([], "column_a string, column_b string")
-    flags = []
-    for g, (_, cols) in enumerate(groups):
-        values = F.array(*[F.col(c) for c in cols])
-        names = F.array(*[F.lit(c) for c in cols])
-        flags.append(F.transform(_index_pairs(len(cols), ordered=False), lambda p: F.struct(
-            F.element_at(names, p["i"] + 1).alias("column_a"), F.element_at(names, p["j"] + 1).alias("column_b"),
-            F.element_at(values, p["i"] + 1).eqNullSafe(F.element_at(values, p["j"] + 1)).alias("same"))))
-    entries = F.flatten(F.array(*flags)) if len(flags) > 1 else flags[0]
-    per_pair = df.select(F.explode(entries).alias("e")).select("e.*").groupBy("column_a", "column_b").agg(
-        F.bool_and("same").alias("same"))
-    # an empty table yields no flags: every pair is then equal on every row
-    if df.isEmpty():
-        pairs = [(a, b) for _, cols in groups for i, a in enumerate(cols) for b in cols[i + 1:]]
-        return df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
-    return per_pair.where("same").select("column_a", "column_b")
+    types = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    pairs = [(a, b) for i, (a, ta) in enumerate(types) for (b, tb) in types[i + 1:] if ta == tb]
+    spark = df.sparkSession
+    if not pairs:
+        return spark.createDataFrame([], "column_a string, column_b string")
+    row = df.agg(*[F.max(F.when(~F.col(a).eqNullSafe(F.col(b)), F.lit(1)).otherwise(F.lit(0))).alias(f"d{k}")
+                   for k, (a, b) in enumerate(pairs)]).first()
+    same = [(a, b) for k, (a, b) in enumerate(pairs) if not row[f"d{k}"]]
+    return spark.createDataFrame(same, "column_a string, column_b string")
 
 
 def co_missingness(df: DataFrame) -> DataFrame:
