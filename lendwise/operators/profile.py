@@ -35,27 +35,31 @@ def _per_column(one_row: DataFrame, entries: list[Column], keep: Sequence[str] =
 
 
 def missing_profile(df: DataFrame, exact: bool = True, hide_complete: bool = False,
-                    relative_error: float = 0.02, exact_below: int = 1000) -> DataFrame:
+                    sketch_lg_k: int = 14, exact_below: int = 1000) -> DataFrame:
     """column_name, null_count, null_pct, data_type, distinct_count; most incomplete first.
 
-    exact=False estimates distinct counts with HyperLogLog++ in the same single
-    pass, then recounts exactly, in one more pass over just those columns, any
-    column whose estimate could be at or below ``exact_below``.
+    exact=False estimates distinct counts with mergeable HyperLogLog sketches
+    (2^lg_k buckets: about 0.8% standard error at 14) in the same single pass,
+    then recounts exactly, in one more pass over just those columns, every
+    column whose estimate could be at or below ``exact_below``; their value
+    sets are small by that bound.
     """
     cols = df.columns
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(is_missing(df, c)).alias(f"n{i}"))
-        d = F.count_distinct(present(df, c)) if exact else F.approx_count_distinct(present(df, c), relative_error)
+        if exact:
+            d = F.count_distinct(present(df, c))
+        else:
+            d = F.hll_sketch_estimate(F.hll_sketch_agg(present(df, c).cast("string"), sketch_lg_k))
         aggs.append(d.alias(f"d{i}"))
     one = df.agg(*aggs)
     if not exact:
         values = one.first().asDict()
-        limit = exact_below * (1.0 + 6 * relative_error)
+        limit = exact_below * 1.1
         small = [i for i, _ in enumerate(cols) if values[f"d{i}"] <= limit]
         if small:
-            # these columns have at most about ``limit`` values, so their sets stay small
             values.update(df.agg(*[F.size(F.collect_set(present(df, cols[i]))).cast("long").alias(f"d{i}")
                                    for i in small]).first().asDict())
         schema = T.StructType([T.StructField(k, T.LongType()) for k in values])

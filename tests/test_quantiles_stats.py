@@ -88,3 +88,19 @@ def test_profiles_on_literal_rows(spark):
     assert [(r.column_a, r.column_b) for r in same.collect()] == [("t", "t2")]
     mp = {r.column_name: r for r in profile.missing_profile(df).collect()}
     assert mp["x"].null_count == 2 and mp["x"].null_pct == 50.0 and mp["t"].distinct_count == 2
+
+
+def test_approx_profile_bounds(spark, mid_dir):
+    from lendwise.sources.files import read_loans
+
+    df = read_loans(spark, mid_dir)
+    exact = {r.column_name: r for r in profile.missing_profile(df).collect()}
+    approx = {r.column_name: r for r in profile.missing_profile(df, exact=False).collect()}
+    assert set(exact) == set(approx)
+    for c, e in exact.items():
+        a = approx[c]
+        assert a.null_count == e.null_count and a.data_type == e.data_type
+        if e.distinct_count <= 1000:
+            assert a.distinct_count == e.distinct_count, c
+        else:
+            assert abs(a.distinct_count - e.distinct_count) <= 0.1 * e.distinct_count, c
