@@ -380,3 +380,27 @@ t AS (SELECT page_id, rn, list_transform(cell, lambda z: trim(regexp_replace(rep
         regexp_replace(z, '<[^>]*>', '', 'g'), '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&nbsp;', ' '),
         '&amp;', '&'), '\s+', ' ', 'g'), ' ')) AS txt FROM u)
 SELECT page_id, CAST(rn AS INTEGER) AS row_number, txt[1] AS state_name, txt[3] AS state_code FROM t"""
+
+
+def state_code_dimension(spark: SparkSession, directory: str) -> DataFrame:
+    """Code-to-name dimension from the scraped pages: per two-letter code, its most frequent
+    name (smallest on ties) and the number of pages listing it."""
+    from lendwise.operators.modes import top_value
+    from lendwise.sources.pages import extract_name_code
+
+    rows = extract_name_code(spread(read_table(spark, directory, "state_pages").select("page_id", "html")))
+    codes = rows.where(F.col("state_code").rlike("^[A-Z]{2}$") & (F.col("state_name") != ""))
+    names = (codes.groupBy("state_code", "state_name").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy("state_code").agg(top_value("state_name", "_n").alias("state_name")))
+    pages = codes.select("state_code", "page_id").distinct().groupBy("state_code").agg(
+        F.count(F.lit(1)).alias("n_pages"))
+    return names.join(pages, "state_code").select("state_code", "state_name", "n_pages")
+
+
+STATE_CODE_DIMENSION_SQL = r"""WITH x AS (""" + STATE_PAGE_EXTRACT_SQL + r"""),
+c AS (SELECT state_code, state_name, count(*) AS n FROM x
+      WHERE regexp_full_match(state_code, '[A-Z]{2}') AND state_name <> '' GROUP BY ALL),
+m AS (SELECT state_code, state_name FROM (SELECT *, row_number() OVER (PARTITION BY state_code ORDER BY n DESC, state_name) AS rn FROM c) WHERE rn = 1),
+p AS (SELECT state_code, count(DISTINCT page_id) AS n_pages FROM x
+      WHERE regexp_full_match(state_code, '[A-Z]{2}') AND state_name <> '' GROUP BY 1)
+SELECT m.state_code, m.state_name, p.n_pages FROM m JOIN p USING (state_code)"""

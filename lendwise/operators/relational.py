@@ -59,3 +59,40 @@ def conform_to_schema(df: DataFrame, schema) -> DataFrame:
         (F.col(f.name).cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
+
+
+def normalize_column_names(df: DataFrame, hyphens: bool = False) -> DataFrame:
+    """Lower-case names with blanks as '_' (and hyphens too, if asked): 'Loan Id' -> 'loan_id'.
+
+    Raises if two columns would get the same name.
+    """
+    def norm(name: str) -> str:
+        out = name.strip().lower().replace(" ", "_")
+        return out.replace("-", "_") if hyphens else out
+
+    names = [norm(c) for c in df.columns]
+    clashes = sorted({n for n in names if names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"normalized column names collide: {clashes}")
+    return df.toDF(*names)
+
+
+def select_by_type(df: DataFrame, kind: str) -> DataFrame:
+    """The numeric, text, boolean or date columns of a table."""
+    from pyspark.sql import types as T
+
+    kinds = {
+        "numeric": (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType),
+        "text": (T.StringType,),
+        "boolean": (T.BooleanType,),
+        "date": (T.DateType, T.TimestampType),
+    }
+    if kind not in kinds:
+        raise ValueError(f"kind must be one of {sorted(kinds)}")
+    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, kinds[kind])])
+
+
+def sample_count(df: DataFrame, n: int, seed: int, identity: Sequence[str] | None = None) -> DataFrame:
+    """``n`` rows chosen by a seeded hash order (all rows if fewer): a per-partition top-n, then a merge."""
+    cols = [F.col(c) for c in (identity or df.columns)]
+    return df.orderBy(F.xxhash64(F.lit(int(seed)), *cols)).limit(n)

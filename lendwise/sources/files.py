@@ -57,8 +57,11 @@ def read_loans(spark: SparkSession, directory: str, name: str = "loan_extract",
     return spread(df) if spread_input else df
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path``."""
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  files: int | None = None) -> None:
+    """Replace the Parquet table at ``path``; ``files`` compacts the output to that many files."""
+    if files:
+        df = df.coalesce(files)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -102,3 +105,15 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV with inferred types, for one-off conversions of unknown extracts."""
     return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
             .option("inferSchema", True).csv(path))
+
+
+def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str,
+                   schema: T.StructType | None = RAW_SCHEMA) -> DataFrame:
+    """Convert a headed CSV extract to Parquet once; later jobs read the Parquet copy.
+
+    With ``schema`` the CSV is read with declared types (as written by
+    ``write_csv``); without it, types are inferred from the data.
+    """
+    df = read_csv(spark, csv_path, schema) if schema is not None else read_csv_inferred(spark, csv_path)
+    write_parquet(df, parquet_path)
+    return spark.read.parquet(parquet_path)

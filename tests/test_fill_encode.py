@@ -87,3 +87,22 @@ def test_group_mode_keeps_columns_and_rows(spark):
     out = fill.fill_group_mode(df, "t", ["g"])
     assert out.columns == df.columns and out.count() == 200
     assert out.where(F.col("t").isNull()).count() == 0
+
+
+def test_normalize_select_and_sample_count(spark):
+    from lendwise.operators.relational import normalize_column_names, sample_count, select_by_type
+
+    df = spark.createDataFrame([(1, "a", 2.0, True)], "`Loan Id` bigint, `Emp-Title` string, `Int Rate` double, ok boolean")
+    assert normalize_column_names(df).columns == ["loan_id", "emp-title", "int_rate", "ok"]
+    assert normalize_column_names(df, hyphens=True).columns[1] == "emp_title"
+    clash = spark.createDataFrame([(1, 2)], "`A b` int, `a_b` int")
+    try:
+        normalize_column_names(clash)
+        raise AssertionError("a collision must raise")
+    except ValueError:
+        pass
+    assert select_by_type(df, "numeric").columns == ["Loan Id", "Int Rate"]
+    rows = spark.range(1000).toDF("k")
+    a = sorted(r.k for r in sample_count(rows, 10, 3).collect())
+    b = sorted(r.k for r in sample_count(rows.repartition(7), 10, 3).collect())
+    assert a == b and len(a) == 10

@@ -31,6 +31,7 @@ CASES = [
     (batch.export_ready, batch.EXPORT_READY_SQL),
     (batch.extract_csv_roundtrip, batch.EXTRACT_CSV_ROUNDTRIP_SQL),
     (batch.state_page_extract, batch.STATE_PAGE_EXTRACT_SQL),
+    (batch.state_code_dimension, batch.STATE_CODE_DIMENSION_SQL),
     (profiles.missing_profile, profiles.MISSING_PROFILE_SQL),
     (profiles.completeness_check, profiles.COMPLETENESS_CHECK_SQL),
     (profiles.post_impute_completeness, profiles.POST_IMPUTE_COMPLETENESS_SQL),
