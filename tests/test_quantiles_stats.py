@@ -104,3 +104,28 @@ def test_approx_profile_bounds(spark, mid_dir):
             assert a.distinct_count == e.distinct_count, c
         else:
             assert abs(a.distinct_count - e.distinct_count) <= 0.1 * e.distinct_count, c
+
+
+def test_bucketed_running_counts_match_numpy(spark):
+    from lendwise.operators import quantiles
+
+    rng = random.Random(21)
+    rows = [(rng.choice(["a", "b", None]), rng.random() * 1000) for _ in range(6000)]
+    rows += [("a", 5.0)] * 500  # a hot value
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = quantiles.exact_quantiles(df, "x", [0.1, 0.5, 0.9], ["g"])
+    # force the bucketed path with a low threshold
+    runs = quantiles._running_counts(df, "x", ["g"], buckets=8, bucket_above=10)
+    assert runs.select("_b").distinct().count() > 1
+    by_group = {}
+    for r in runs.collect():
+        by_group.setdefault(r.g, []).append((r.x, r._start, r._end))
+    for g, items in by_group.items():
+        xs = sorted(x for k, x in rows if k == g)
+        for x, start, end in items:
+            assert xs.index(x) == start and len(xs) - xs[::-1].index(x) == end
+    expected = {(r.g, r.p): r.quantile for r in got.collect()}
+    for g in ["a", "b", None]:
+        xs = np.array([x for k, x in rows if k == g])
+        for p in (0.1, 0.5, 0.9):
+            assert math.isclose(expected[(g, p)], float(np.quantile(xs, p)), abs_tol=1e-9)
