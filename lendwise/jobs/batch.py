@@ -242,8 +242,6 @@ def extract_csv_roundtrip(spark: SparkSession, directory: str) -> DataFrame:
     return read_csv(spark, target, RAW_SCHEMA)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-
 
 # DuckDB statements of what each job returns, over views named after the input tables.
 

@@ -259,7 +259,3 @@ def mode_mean(df: DataFrame, mean_columns: Sequence[str], mode_columns: Sequence
         "column_name", F.lit(None).cast("double").alias("mean_value"), F.col("top").alias("mode_value"))
     return means.unionByName(modes)
 
-
-__all__ = ["missing_profile", "null_fractions", "completeness", "numeric_summary", "text_summary",
-           "value_counts", "case_variants", "duplicate_rows", "duplicate_columns", "co_missingness",
-           "missing_by_category", "encoding_candidates", "mode_mean"]

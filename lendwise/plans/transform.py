@@ -14,11 +14,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendwise.functions import letter_grade, log1p, monthly_installment, parse_issue_date
-from lendwise.functions.text import slug_no_parens
 from lendwise.operators.encode import apply_label_codes, fit_label_codes, fit_levels, collect_levels, one_hot
 from lendwise.operators.lookup import codes_as_lookup, grade_rules, lookup_codes, merge_lookup
 from lendwise.schema import (
-    LABEL_CODED_COLUMNS, ONE_HOT_SOURCES, SERVING_BASE_COLUMNS, SERVING_COLUMNS, SERVING_INDICATORS,
+    LABEL_CODED_COLUMNS, ONE_HOT_SOURCES, SERVING_BASE_COLUMNS, SERVING_INDICATORS,
     TRANSFORM_LOG_COLUMNS,
 )
 from lendwise.plans.cleaning import OWNERSHIP_RECODES, TYPE_RECODES, _recode, cleaning_lookup
@@ -107,12 +106,6 @@ def serving_rows(transformed: DataFrame) -> DataFrame:
     return transformed.select(*cols)
 
 
-def fixed_indicators(df: DataFrame, levels: Mapping[str, Sequence[str]]) -> list:
-    """Indicator columns for a fixed vocabulary; database-style levels (no parentheses)."""
-    return [F.coalesce(slug_no_parens(src) == lvl, F.lit(False)).alias(f"{src}_{lvl}")
-            for src, lvls in levels.items() for lvl in lvls]
-
-
 def run_transform_stage(spark: SparkSession, stage_dir: str, extract: DataFrame,
                         ws: Workspace | None = None) -> tuple[DataFrame, DataFrame]:
     """Read the saved clean stage, transform it, save data and lookup; fail if the clean stage is missing."""
@@ -130,6 +123,3 @@ def run_transform_stage(spark: SparkSession, stage_dir: str, extract: DataFrame,
     write_csv(lookup.coalesce(1), f"{base}/lookup")
     return spark.read.parquet(f"{base}/transformed"), lookup
 
-
-__all__ = ["add_features", "raw_features", "fit_encoding_lookup", "transform", "serving_rows",
-           "run_transform_stage", "tidy_sources", "fit_vocabulary", "fixed_indicators", "SERVING_COLUMNS"]

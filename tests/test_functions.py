@@ -68,3 +68,13 @@ def test_log_round_trip(spark):
     assert back == vals[:4]
     raw = one_col(spark, vals[:4], "double", lambda c: restore_log1p(log1p(c), cents=False))
     assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(raw, vals[:4]))
+
+
+def test_configure_keeps_explicit_settings(spark):
+    from lendwise.session import configure
+
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    configure(spark)
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "64m"
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
