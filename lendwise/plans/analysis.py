@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lendwise.functions import discretize, letter_grade, parse_emp_length, parse_issue_date
 from lendwise.functions.text import slug, spaced
@@ -84,6 +84,20 @@ def loan_gap_days_by_grade(loans: DataFrame) -> DataFrame:
                       .cast("double").alias("avg_days_gap"))
 
 
+def order_key(date: str, key: str) -> Column:
+    """One number ordered like (``date`` NULL first, then ``date``, then ``key``).
+
+    Dates become days shifted to be positive (NULL is 0) in the high digits of
+    a DECIMAL(38,0) and the long key, shifted to be non-negative, fills the low
+    twenty digits. ``min_by``/``max_by`` over it aggregate by hash; a struct
+    key would force a sort-based aggregate.
+    """
+    return F.expr(
+        f"CAST(CAST(coalesce(datediff(`{date}`, DATE'1970-01-01') + 4000000, 0) AS DECIMAL(38,0))"
+        f" * CAST('1e20' AS DECIMAL(38,0))"
+        f" + (CAST(`{key}` AS DECIMAL(38,0)) + CAST('{2 ** 63}' AS DECIMAL(38,0))) AS DECIMAL(38,0))")
+
+
 def loan_delta_by_state_grade(loans: DataFrame) -> DataFrame:
     """Mean signed change in amount between consecutive loans of each (state, grade).
 
@@ -91,7 +105,8 @@ def loan_delta_by_state_grade(loans: DataFrame) -> DataFrame:
     (date NULL first, then loan key), divided by the number of steps.
     """
     df = analysis_fill(loans, ["state", "grade", "issue_date", "loan_amount", "loan_id"])
-    order = F.struct(parse_issue_date("issue_date").alias("d"), F.col("loan_id"))
+    df = df.withColumn("_d", parse_issue_date("issue_date"))
+    order = order_key("_d", "loan_id")
     agg = df.groupBy("state", "grade").agg(
         F.min_by("loan_amount", order).alias("first"), F.max_by("loan_amount", order).alias("last"),
         F.count(F.lit(1)).alias("n"))
