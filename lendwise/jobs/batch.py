@@ -18,7 +18,7 @@ from lendwise.operators.lookup import merge_lookup
 from lendwise.operators.relational import enrich_with_default, sample_rows, top_n
 from lendwise.plans import cleaning, serving, transform
 from lendwise.schema import ONE_HOT_SOURCES, RAW_COLUMNS, RAW_SCHEMA
-from lendwise.sources.files import nulls_for_nan, read_csv, read_loans, read_table, spread, write_csv
+from lendwise.sources.files import read_csv, read_loans, read_table, spread, write_csv
 from lendwise.workspace import Workspace
 
 
@@ -219,8 +219,12 @@ def top_loans_by_amount(spark: SparkSession, directory: str, n: int = 100) -> Da
 
 
 def loan_sample(spark: SparkSession, directory: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Seeded Bernoulli sample of loans; the same rows whatever the partitioning."""
-    df = nulls_for_nan(read_table(spark, directory, "loan_extract"))
+    """Seeded Bernoulli sample of loans, rows unchanged; the same rows whatever the partitioning.
+
+    A row's fate is a hash of the seed and its place in the input (file name and
+    row index), so copies of a row are kept or dropped independently.
+    """
+    df = read_table(spark, directory, "loan_extract")
     identity = df.select("*", F.col("_metadata.file_name").alias("_file"),
                          F.col("_metadata.row_index").alias("_row"))
     return sample_rows(identity, fraction, seed, ["_file", "_row"]).select(*RAW_COLUMNS)
