@@ -52,11 +52,9 @@ def fill_group_mode(df: DataFrame, column: str, keys: Sequence[str], ws: Workspa
     large = False
     if ws is not None:
         counts = ws.materialize(counts, f"counts_{column}_by_{'_'.join(keys)}")
-        group = ws.materialize(modes.group_modes(counts, column, keys, "_group_mode"),
-                               f"mode_{column}_by_{'_'.join(keys)}")
-        large = group.count() > BROADCAST_ROWS
-    else:
-        group = modes.group_modes(counts, column, keys, "_group_mode")
+        # the count of a written table comes from file footers; groups are at most that many
+        large = counts.count() > BROADCAST_ROWS
+    group = modes.group_modes(counts, column, keys, "_group_mode")
     overall = modes.overall_mode(counts, column) if fallback else None
     fill = F.coalesce(F.col(column), F.col("_group_mode"), F.lit(overall).cast(df.schema[column].dataType))
     if not large:
