@@ -30,7 +30,7 @@ def test_csv_round_trip_keeps_every_value(spark, odd_dir):
 
 
 class _Rows(HTMLParser):
-    """Reference reader: body rows of tables, cells as text."""
+    """Independent reader built on the standard library: body rows of tables, cells as text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=False)
