@@ -111,3 +111,39 @@ def test_sample_is_seeded_and_partition_independent(spark, mid_dir):
     c = batch.loan_sample(spark, mid_dir, 0.1, 8)
     assert sorted(map(tuple, c.collect()), key=str) != sorted(map(tuple, a.collect()), key=str)
     assert a.where(F.col("loan_id").isNull()).count() == 0
+
+
+def test_csv_to_parquet_and_compacted_write(spark):
+    from lendwise.sources.files import csv_to_parquet, write_parquet
+
+    folder = tempfile.mkdtemp(prefix="convert-", dir="/tmp")
+    # made-up loan rows, one with an empty description and one with NULLs
+    rows = spark.createDataFrame([
+        (1, "CU1", "nurse", "2 years", "RENT", 50000.0, None, "Verified", "123xx", "CA", 1.0, 2.0, "Current",
+         1000.0, "CA", 1000.0, " 36 months", 0.1, 3, "7 July 2016", False, "Individual", "car", ""),
+        (2, None, None, None, "OWN", 1.5, None, None, None, None, None, None, "Default", 25.0, None, 25.0, None,
+         None, 35, None, None, None, "other", None),
+    ], RAW_SCHEMA)
+    write_csv(rows, os.path.join(folder, "csv"))
+    back = csv_to_parquet(spark, os.path.join(folder, "csv"), os.path.join(folder, "pq"))
+    assert rows_match(back.collect(), rows.collect(), rel=0, abs_tol=0)
+    write_parquet(rows.repartition(4), os.path.join(folder, "one"), files=1)
+    assert len([f for f in os.listdir(os.path.join(folder, "one")) if f.endswith(".parquet")]) == 1
+
+
+def test_enrich_with_repeated_dimension_keys(spark):
+    from lendwise.operators.relational import conform_to_schema, enrich_with_default, top_n
+    from pyspark.sql import types as T
+
+    loans = spark.createDataFrame([(1, "CA"), (2, "ZZ"), (3, None), (4, "CA")], "loan_id long, addr_state string")
+    dim = spark.createDataFrame([("CA", "California"), ("CA", "Calif."), ("NY", "New York")],
+                                "state_code string, state_name string")
+    got = {r.loan_id: r.state_name for r in
+           enrich_with_default(loans, dim, "addr_state", "state_code", "state_name", "Unknown").collect()}
+    assert got == {1: "Calif.", 2: "Unknown", 3: "Unknown", 4: "Calif."}
+    target = T.StructType([T.StructField("addr_state", T.StringType()), T.StructField("extra", T.IntegerType()),
+                           T.StructField("loan_id", T.IntegerType())])
+    conformed = conform_to_schema(loans, target)
+    assert conformed.columns == ["addr_state", "extra", "loan_id"] and conformed.schema == target
+    ranked = top_n(loans, [F.col("addr_state").asc_nulls_last(), F.col("loan_id").desc()], 3).collect()
+    assert [(r.position, r.loan_id) for r in ranked] == [(1, 4), (2, 1), (3, 2)]
