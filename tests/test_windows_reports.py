@@ -99,3 +99,16 @@ def test_optional_filters(spark, small_dir):
 def test_grade_share_sums_to_one(spark, small_dir):
     rows = analysis.grade_share(read_loans(spark, small_dir)).collect()
     assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
+
+
+def test_previous_in_group_with_split_hot_buckets(spark):
+    rng = random.Random(9)
+    # one (grade, date) bucket holds most rows, as a hot key would
+    rows = [(i, 1, "CA", date(2020, 1, 1), float(i % 97)) for i in range(3000)]
+    rows += [(rng.randrange(10**6), rng.choice([1, 2, None]), "NY",
+              None if rng.random() < 0.1 else date(2020, 1, 1) + timedelta(days=rng.randrange(5)),
+              float(rng.randrange(100))) for _ in range(500)]
+    df = spark.createDataFrame(rows, "loan_id bigint, grade bigint, state string, issue_date date, loan_amount double")
+    got = previous_in_group(df, ["grade"], "issue_date", "loan_id",
+                            {"issue_date": "p_date", "loan_amount": "p_amount"}, hot_rows=100, pieces=8)
+    assert rows_match([(r.loan_id, r.p_date, r.p_amount) for r in got.collect()], _brute_previous(rows, [1]))
