@@ -9,13 +9,13 @@ clean:  tidy, fill titles by (grade, home ownership), rates by grade mean,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lendwise.functions import (
     log1p, parse_emp_length, parse_issue_date, parse_term, tidy_lower, tidy_upper,
 )
 from lendwise.operators.fill import fill_from_column, fill_group_mean, fill_group_mode
-from lendwise.schema import CLEAN_COLUMNS, CLEAN_LOG_COLUMNS, RAW_COLUMNS
+from lendwise.schema import CLEAN_COLUMNS, CLEAN_LOG_COLUMNS
 from lendwise.workspace import Workspace
 
 # Whole-value recodes of the cleaning stage: (column, original, replacement).
@@ -24,7 +24,8 @@ OWNERSHIP_RECODES = {"ANY": "OTHER"}
 EMP_LENGTH_RECODES = {"< 1 year": "0", "10+ years": "10"}
 
 
-def _recode(col, mapping: dict) -> F.Column:
+def recode(col: Column, mapping: dict) -> Column:
+    """Replace whole values: each key of ``mapping`` by its value; other values are kept."""
     expr = col
     for original, replacement in mapping.items():
         expr = F.when(col == original, F.lit(replacement)).otherwise(expr)
@@ -35,7 +36,7 @@ def tidy(df: DataFrame) -> DataFrame:
     """Tidy the raw extract in one projection; column order and count are kept."""
     replaced = {
         "emp_title": tidy_lower("emp_title"),
-        "type": _recode(tidy_lower("type"), TYPE_RECODES),
+        "type": recode(tidy_lower("type"), TYPE_RECODES),
         "description": tidy_lower("description"),
         "home_ownership": tidy_upper("home_ownership"),
         "term": parse_term("term"),
@@ -60,7 +61,7 @@ def clean(df: DataFrame, ws: Workspace | None = None) -> DataFrame:
     out = fill_group_mode(out, "emp_length", ["emp_title", "annual_inc"], ws)
     replaced = {
         "emp_length": parse_emp_length("emp_length", under_one=0),
-        "home_ownership": _recode(F.col("home_ownership"), OWNERSHIP_RECODES),
+        "home_ownership": recode(F.col("home_ownership"), OWNERSHIP_RECODES),
         **{c: log1p(c) for c in CLEAN_LOG_COLUMNS},
     }
     return out.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in CLEAN_COLUMNS])
@@ -91,10 +92,6 @@ def cleaning_lookup(df: DataFrame) -> DataFrame:
                       F.col("imputed").cast("string"))
 
 
-def raw_columns_in_order(df: DataFrame) -> DataFrame:
-    return df.select(*RAW_COLUMNS)
-
-
 def run_clean_stage(spark: SparkSession, extract: DataFrame, out_dir: str,
                     ws: Workspace | None = None) -> DataFrame:
     """Clean ``extract``, replace ``<out_dir>/clean`` (Parquet) and ``<out_dir>/clean_lookup`` (CSV).

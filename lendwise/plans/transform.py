@@ -20,7 +20,7 @@ from lendwise.schema import (
     LABEL_CODED_COLUMNS, ONE_HOT_SOURCES, SERVING_BASE_COLUMNS, SERVING_INDICATORS,
     TRANSFORM_LOG_COLUMNS,
 )
-from lendwise.plans.cleaning import OWNERSHIP_RECODES, TYPE_RECODES, _recode, cleaning_lookup
+from lendwise.plans.cleaning import OWNERSHIP_RECODES, TYPE_RECODES, recode, cleaning_lookup
 from lendwise.functions.text import tidy_lower, tidy_upper
 from lendwise.workspace import Workspace
 
@@ -75,8 +75,8 @@ def tidy_sources(df: DataFrame) -> DataFrame:
     """Category sources as the cleaning leaves them (ownership upper-cased with 'ANY' as
     'OTHER', type lower-cased with 'joint app' as 'joint'); other sources as stored."""
     return df.withColumns({
-        "home_ownership": _recode(tidy_upper("home_ownership"), OWNERSHIP_RECODES),
-        "type": _recode(tidy_lower("type"), TYPE_RECODES),
+        "home_ownership": recode(tidy_upper("home_ownership"), OWNERSHIP_RECODES),
+        "type": recode(tidy_lower("type"), TYPE_RECODES),
     })
 
 
