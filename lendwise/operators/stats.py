@@ -111,10 +111,24 @@ def binned_counts(values: DataFrame, group: str, bounds: DataFrame, bins: int) -
         F.coalesce("n_values", F.lit(0)).cast("long").alias("n_values"))
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
-    """Equal-width bin counts per column between its minimum and maximum."""
+def histogram(df: DataFrame, columns: Sequence[str], bins: int = 20,
+              value_range: tuple[float, float] | None = None) -> DataFrame:
+    """Equal-width bin counts per column between its minimum and maximum.
+
+    With ``value_range`` (lo, hi) only values inside it are counted, on bins
+    spanning exactly that range (a display window on a skewed column).
+    """
     values = stack_numeric(df, columns)
-    bounds = values.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    if value_range is None:
+        bounds = values.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    else:
+        lo, hi = (float(v) for v in value_range)
+        if not hi > lo:
+            raise ValueError("value_range needs lo < hi")
+        values = values.where(F.col("value").between(lo, hi))
+        bounds = df.sparkSession.range(1).select(
+            F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"),
+            F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
     return binned_counts(values, "column_name", bounds, bins)
 
 

@@ -129,3 +129,9 @@ def test_bucketed_running_counts_match_numpy(spark):
         xs = np.array([x for k, x in rows if k == g])
         for p in (0.1, 0.5, 0.9):
             assert math.isclose(expected[(g, p)], float(np.quantile(xs, p)), abs_tol=1e-9)
+
+
+def test_histogram_display_range(spark):
+    df = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (100.0,)], "x double")
+    h = {r.bin: r for r in stats.histogram(df, ["x"], bins=2, value_range=(0.0, 2.0)).collect()}
+    assert (h[0].n_values, h[1].n_values, h[1].upper) == (1, 2, 2.0)
