@@ -46,13 +46,17 @@ def missing_profile(df: DataFrame, exact: bool = True, hide_complete: bool = Fal
     """
     cols = df.columns
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    if exact:
+        out = _exact_profile(df).select(
+            "column_name", "null_count", (F.lit(100.0) * F.col("null_count") / F.col("rows")).alias("null_pct"),
+            "data_type", "distinct_count")
+        if hide_complete:
+            out = out.where(F.col("null_count") > 0)
+        return out.orderBy(F.col("null_count").desc(), F.col("distinct_count").desc(), "column_name")
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count_if(is_missing(df, c)).alias(f"n{i}"))
-        if exact:
-            d = F.count_distinct(present(df, c))
-        else:
-            d = F.hll_sketch_estimate(F.hll_sketch_agg(present(df, c).cast("string"), sketch_lg_k))
+        d = F.hll_sketch_estimate(F.hll_sketch_agg(present(df, c).cast("string"), sketch_lg_k))
         aggs.append(d.alias(f"d{i}"))
     one = df.agg(*aggs)
     if not exact:
@@ -76,6 +80,44 @@ def missing_profile(df: DataFrame, exact: bool = True, hide_complete: bool = Fal
     return out.orderBy(F.col("null_count").desc(), F.col("distinct_count").desc(), "column_name")
 
 
+def _exact_profile(df: DataFrame) -> DataFrame:
+    """(column_name, data_type, rows, null_count, distinct_count) from one stacked aggregation.
+
+    Every row becomes one (column, value-as-text) entry per column; counting
+    entries per (column, value) gives NULLs and distinct values of every column
+    with a single shuffle. Float -0.0 is folded into 0.0 first, as in numeric
+    comparison.
+    """
+    cols = df.columns
+    fields = {f.name: f.dataType for f in df.schema.fields}
+
+    def as_text(c: str) -> Column:
+        v = present(df, c)
+        if isinstance(fields[c], FLOAT_TYPES):
+            v = F.when(v == 0, F.lit(0.0)).otherwise(v)
+        return v.cast("string")
+
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), as_text(c).alias("v")) for i, c in enumerate(cols)])
+    per_value = (df.select(F.explode(entries).alias("e")).select("e.*")
+                 .groupBy("i", "v").agg(F.count(F.lit(1)).alias(COUNT)))
+    per_column = per_value.groupBy("i").agg(
+        F.sum(COUNT).alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col(COUNT)).otherwise(0)).alias("null_count"),
+        F.count("v").alias("distinct_count"))
+    # an empty table still gets one row per column
+    every = df.sparkSession.range(len(cols)).select(F.col("id").cast("int").alias("i"))
+    per_column = every.join(per_column, "i", "left").select(
+        "i", "rows", F.coalesce("null_count", F.lit(0)).alias("null_count"),
+        F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"))
+    names = F.array(*[F.lit(c) for c in cols])
+    kinds = F.array(*[F.lit(fields[c].simpleString()) for c in cols])
+    return per_column.select(
+        F.element_at(names, F.col("i") + 1).alias("column_name"),
+        F.element_at(kinds, F.col("i") + 1).alias("data_type"),
+        "rows", F.col("null_count").cast("long").alias("null_count"),
+        F.col("distinct_count").cast("long").alias("distinct_count"))
+
+
 def null_fractions(df: DataFrame) -> DataFrame:
     """column_name, null_count, null_fraction for every column, in one pass."""
     cols = df.columns

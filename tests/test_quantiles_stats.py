@@ -135,3 +135,15 @@ def test_histogram_display_range(spark):
     df = spark.createDataFrame([(0.0,), (1.0,), (2.0,), (100.0,)], "x double")
     h = {r.bin: r for r in stats.histogram(df, ["x"], bins=2, value_range=(0.0, 2.0)).collect()}
     assert (h[0].n_values, h[1].n_values, h[1].upper) == (1, 2, 2.0)
+
+
+def test_profile_of_empty_table_lists_every_column(spark):
+    df = spark.createDataFrame([], "a bigint, b string, c double")
+    rows = {r.column_name: r for r in profile.missing_profile(df).collect()}
+    assert set(rows) == {"a", "b", "c"} and all(r.null_count == 0 and r.distinct_count == 0 for r in rows.values())
+
+
+def test_profile_folds_negative_zero(spark):
+    df = spark.createDataFrame([(0.0,), (-0.0,), (1.5,), (None,)], "x double")
+    r = profile.missing_profile(df).first()
+    assert (r.null_count, r.distinct_count) == (1, 2)
