@@ -283,11 +283,7 @@ def missing_by_category(df: DataFrame, views: Sequence[tuple[str, str]]) -> Data
 
 def encoding_candidates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Text columns with fewer distinct values than the table has rows."""
-    one = df.agg(F.count(F.lit(1)).alias("rows"),
-                 *[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(columns)])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("distinct_count"))
-               for i, c in enumerate(columns)]
-    return (_per_column(one, entries, ["rows"]).where(F.col("distinct_count") < F.col("rows"))
+    return (_exact_profile(df.select(*columns)).where(F.col("distinct_count") < F.col("rows"))
             .select("column_name", "distinct_count").orderBy("distinct_count", "column_name"))
 
 
