@@ -147,3 +147,15 @@ def test_profile_folds_negative_zero(spark):
     df = spark.createDataFrame([(0.0,), (-0.0,), (1.5,), (None,)], "x double")
     r = profile.missing_profile(df).first()
     assert (r.null_count, r.distinct_count) == (1, 2)
+
+
+def test_profile_options(spark):
+    df = spark.createDataFrame([("a", None), ("a", 1.0), (None, 2.0)], "t string, x double")
+    assert {r.column_name for r in profile.missing_profile(df, hide_complete=True).collect()} == {"t", "x"}
+    full = spark.createDataFrame([("a", 1.0)], "t string, x double")
+    assert profile.missing_profile(full, hide_complete=True).count() == 0
+    kept = {(r.column_name, r.value): r.n_rows for r in profile.value_counts(df, ["t"]).collect()}
+    dropped = {(r.column_name, r.value): r.n_rows for r in profile.value_counts(df, ["t"], dropna=True).collect()}
+    assert kept == {("t", "a"): 2, ("t", None): 1} and dropped == {("t", "a"): 2}
+    fractions, incomplete = profile.completeness(df)
+    assert incomplete == 2 and [r.column_name for r in fractions.collect()] == ["t", "x"]
