@@ -2,13 +2,13 @@
 
 Every job gets its own folder under the cluster's checkpoint directory
 (``spark.checkpoint.dir``), which must be shared storage on a cluster. A
-checkpoint directory is only set here when the session has none, which is the
-case in local tests.
+session without one gets a temporary folder in local mode and an error on a
+cluster, where each executor would write to its own disk.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local folder only if unset."""
+    """The session's checkpoint directory; set to a fresh local folder if unset in local mode."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage that all executors share")
         configured = tempfile.mkdtemp(prefix="lendwise-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -51,21 +53,7 @@ class Workspace:
         return self.spark.read.parquet(target)
 
 
-def local_path(uri: str) -> str | None:
-    """Local file-system path of a ``file:`` URI or plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return uri
-
-
 def path_exists(spark: SparkSession, uri: str) -> bool:
-    """True when ``uri`` exists, on any Hadoop-compatible file system."""
-    local = local_path(uri)
-    if local is not None and not uri.startswith("file:"):
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(uri)
-    return p.getFileSystem(conf).exists(p)
+    """True when ``uri`` exists; a plain path is looked up on the default file system, as writers do."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
