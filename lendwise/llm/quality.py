@@ -83,13 +83,12 @@ def fit_fences(judged: DataFrame, work: Workspace, min_documents: int = 100) ->
             F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in names]), "sketches")
     merged = [F.kll_merge_agg_double(m).alias(f"{m}_wide") for m in names]
     by_language = sketches.groupBy("lang").agg(F.sum("n").alias("n_wide"), *merged)
-    overall = sketches.agg(*[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in names])
+    overall = sketches.agg(*[F.kll_merge_agg_double(m).alias(m) for m in names]).first()
     by_language = by_language.withColumnRenamed("lang", "wide_lang")
-    fences = (sketches.join(by_language, F.col("lang").eqNullSafe(F.col("wide_lang")))
-              .crossJoin(F.broadcast(overall)))  # one row
+    fences = sketches.join(by_language, F.col("lang").eqNullSafe(F.col("wide_lang")))
     chosen = {m: F.when(F.col("n") >= min_documents, F.col(m))
               .when(F.col("n_wide") >= min_documents, F.col(f"{m}_wide"))
-              .otherwise(F.col(f"{m}_all")) for m in names}
+              .otherwise(F.lit(overall[m])) for m in names}
     fences = fences.select("lang", "source", *[c.alias(m) for m, c in chosen.items()])
     return work.materialize(fences.select(
         F.col("lang").alias("fence_lang"), F.col("source").alias("fence_source"),
