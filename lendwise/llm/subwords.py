@@ -8,6 +8,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+#: Tasks already use every core.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -16,37 +19,44 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class Encoder(dict):
+class Encoder:
     """Encodes whole texts exactly as the library does, and each distinct piece only once.
 
     A byte-level tokenizer never joins characters across a single space between two other
     characters, so a text's ids are those of its pieces, each with the space before it. Texts with
-    other white space next to a space are encoded whole. The dictionary maps a piece to its ids.
+    other white space next to a space are encoded whole.
     """
 
     def __init__(self, path: str, most_pieces: int = 1_000_000):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.most_pieces = most_pieces
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.most_pieces = most_pieces
+        self.pieces: dict[str, bytes | None] = {}
 
-    def encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
-    def __missing__(self, piece: str) -> bytes | None:
-        if len(self) >= self.most_pieces:
-            self.clear()
-        apart = piece and not piece[0].isspace() and not piece[-1].isspace()
-        ids = self[piece] = self.encode_whole(" " + piece) if apart else None
-        return ids
+    def _learn(self, pieces: set[str]) -> None:
+        if len(self.pieces) > self.most_pieces:
+            self.pieces = {}
+        new = list(pieces - self.pieces.keys())
+        self.pieces.update(zip(new, self._encode_whole([" " + piece for piece in new])))
+        # White space at a piece's edge may join the space beside it.
+        self.pieces.update((piece, None) for piece in new if not piece or piece[0].isspace() or piece[-1].isspace())
 
-    def encode(self, text: str) -> np.ndarray:
-        first, *rest = text.split(" ")
-        pieces = [self[piece] for piece in rest]
-        if rest and (None in pieces or not first or first[-1].isspace()):
-            return np.frombuffer(self.encode_whole(text), self.dtype)
-        return np.frombuffer(self.encode_whole(first) + b"".join(pieces), self.dtype)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [text.split(" ") for text in texts]
+        firsts = self._encode_whole([words[0] for words in split])
+        self._learn({word for words in split for word in words[1:]})
+        ids = []
+        for text, words, first in zip(texts, split, firsts):
+            rest = [self.pieces[word] for word in words[1:]]
+            apart = not rest or (None not in rest and words[0] and not words[0][-1].isspace())
+            ids.append(np.frombuffer(first + b"".join(rest) if apart else self._encode_whole([text])[0], self.dtype))
+        return ids
 
 
 @lru_cache(maxsize=1)

@@ -105,8 +105,8 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
                 out.write(piece)
 
         for batch in chain([first], batches):
-            for key, text in zip(batch.column(0), batch.column(1)):
-                ids = np.concatenate([encode(text.as_py() or ""), end]).astype("<u4")
+            for key, ids in zip(batch.column(0), encode([t or "" for t in batch.column(1).to_pylist()])):
+                ids = np.concatenate([ids, end]).astype("<u4")
                 keys.append(key)
                 documents.append(ids)
                 held += len(ids)
