@@ -1,17 +1,22 @@
-"""Subword ids of texts, encoded inside tasks with a tokenizer file of the ``tokenizers`` library."""
+"""Subword ids of texts, encoded inside tasks with a byte-level tokenizer of the ``tokenizers`` library."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Tasks already use every core.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+#: Bytes of text whose distinct pieces are encoded together.
+GROUP_BYTES = 16 << 20
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -19,47 +24,86 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class Encoder:
-    """Encodes whole texts exactly as the library does, and each distinct piece only once.
+@lru_cache(maxsize=1)
+def load_tokenizer(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    return tokenizer
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
-    A byte-level tokenizer never joins characters across a single space between two other
-    characters, so a text's ids are those of its pieces, each with the space before it. Texts with
-    other white space next to a space are encoded whole.
+def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of every piece with a space before it, and how many each has.
+
+    Pieces go to the tokenizer in lines of 500; a line break next to a space is an id of its own.
     """
+    mark = _encode(tokenizer, ["\n"])[0][0]
+    lines = [" " + "\n ".join(pieces[i:i + 500]) + "\n" for i in range(0, len(pieces), 500)]
+    ids = np.fromiter((i for line in _encode(tokenizer, lines) for i in line), np.uint32)
+    ends = np.flatnonzero(ids == mark)
+    return ids[ids != mark], np.diff(ends, prepend=-1) - 1
 
-    def __init__(self, path: str, most_pieces: int = 1_000_000):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.most_pieces = most_pieces
-        self.pieces: dict[str, bytes | None] = {}
-
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.pieces) > self.most_pieces:
-            self.pieces = {}
-        new = list(pieces - self.pieces.keys())
-        self.pieces.update(zip(new, self._encode_whole([" " + piece for piece in new])))
-        # White space at a piece's edge may join the space beside it.
-        self.pieces.update((piece, None) for piece in new if not piece or piece[0].isspace() or piece[-1].isspace())
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        split = [text.split(" ") for text in texts]
-        firsts = self._encode_whole([words[0] for words in split])
-        self._learn({word for words in split for word in words[1:]})
-        ids = []
-        for text, words, first in zip(texts, split, firsts):
-            rest = [self.pieces[word] for word in words[1:]]
-            apart = not rest or (None not in rest and words[0] and not words[0][-1].isspace())
-            ids.append(np.frombuffer(first + b"".join(rest) if apart else self._encode_whole([text])[0], self.dtype))
-        return ids
 
+def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``texts`` in order, and how many each text has; NULL counts as empty.
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """The worker's encoder; it outlives a task, and so do its pieces."""
-    return Encoder(path)
+    The ids are those of each whole text. A byte-level tokenizer never joins characters across a
+    single space between two other characters, so a text is cut there and each distinct piece is
+    encoded once. Texts with other white space next to a space are encoded whole.
+    """
+    if not len(texts):
+        return np.empty(0, np.uint32), np.empty(0, np.int64)
+    tokenizer = load_tokenizer(path)
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    split = pc.split_pattern(texts, " ")
+    starts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
+    coded = split.flatten().dictionary_encode()
+    numbers, pieces = coded.indices.to_numpy().astype(np.int64), coded.dictionary
+    trimmed = pc.utf8_trim_whitespace(pieces)
+    joined = pc.or_(pc.equal(pc.binary_length(pieces), 0), pc.not_equal(trimmed, pieces)).to_numpy(zero_copy_only=False)
+    sizes = np.diff(np.append(starts, len(numbers)))
+    whole = (np.add.reduceat(joined[numbers].astype(np.int64), starts) > 0) & (sizes > 1)
+
+    # A piece with a line break inside cannot share a line with others.
+    broken = pc.match_substring_regex(pieces, r"[\r\n]").to_numpy(zero_copy_only=False)
+    plain = np.flatnonzero(~joined & ~broken)
+    ids, counts = _encode_pieces(tokenizer, pieces.take(pa.array(plain)).to_pylist()) if len(plain) else (
+        np.empty(0, np.uint32), np.empty(0, np.int64))
+    apart = np.flatnonzero(~joined & broken)
+    # A text's first piece has no space before it; a text encoded whole is its own first piece.
+    firsts = pc.if_else(pa.array(whole), texts, split.flatten().take(pa.array(starts)))
+    more = _encode(tokenizer, [" " + p for p in pieces.take(pa.array(apart)).to_pylist()] + firsts.to_pylist())
+    ids = np.concatenate([ids, np.fromiter((i for some in more for i in some), np.uint32)])
+    counts = np.concatenate([counts, np.fromiter(map(len, more), np.int64, len(more))])
+    place = np.zeros(len(pieces), np.int64)
+    place[plain] = np.arange(len(plain))
+    place[apart] = len(plain) + np.arange(len(apart))
+
+    used = place[numbers]
+    used[starts] = len(plain) + len(apart) + np.arange(len(texts))
+    kept = ~np.repeat(whole, sizes)
+    kept[starts] = True
+    lengths = np.where(kept, counts[used], 0)
+    lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]), pa.array(ids))
+    return lists.take(pa.array(used[kept])).flatten().to_numpy(), np.add.reduceat(lengths, starts)
+
+
+def group_batches(batches: Iterator[pa.RecordBatch], column: int, most: int = GROUP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Join small batches, and cut large ones, to about ``most`` bytes of ``column``; longer rows stay whole."""
+    held, size = [], 0
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        at = 0
+        while at < len(lengths):
+            end = at + max(1, int(np.searchsorted(np.cumsum(lengths[at:]), most - size, "right")))
+            held.append(batch.slice(at, end - at))
+            size += int(lengths[at:end].sum())
+            at = end
+            if size >= most or at < len(lengths):
+                yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                held, size = [], 0
+    if size or any(b.num_rows for b in held):
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]

@@ -1,7 +1,7 @@
 """Token ids of documents in compact binary files.
 
 Documents are written in ascending order of their key, one file per range of keys. A file is a
-sequence of blocks of about a million ids. Within a block ids are replaced by their rank by
+sequence of blocks, each of about 16 MB of text. Within a block ids are replaced by their rank by
 frequency, and each rank takes as few whole bytes as it needs (one for the 256 most frequent ids).
 The lengths stand apart from the ranks in control bytes, two bits an id, so a reader finds all
 lengths by one table lookup and needs no loop over ids.
@@ -32,12 +32,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lendwise.llm.storage import open_random, write_whole
-from lendwise.llm.subwords import encoder, tokenizer_path
+from lendwise.llm.subwords import encode_texts, group_batches, tokenizer_path
 from lendwise.sources.files import read_table
 from lendwise.workspace import Workspace
 
 MAGIC = b"TIDS"
-BLOCK_IDS = 1 << 20
 END_ID = 2
 
 #: The lengths in bytes of the four ranks that each value of a control byte describes.
@@ -70,18 +69,17 @@ def unpack_ids(distinct: np.ndarray, control: np.ndarray, data: np.ndarray, coun
     return distinct[ranks]
 
 
-def _block(keys: list[pa.Scalar], kind: pa.DataType, documents: list[np.ndarray]) -> Iterator[bytes]:
-    ids = np.concatenate(documents)
+def _pack_block(keys: pa.Array, sizes: np.ndarray, ids: np.ndarray) -> Iterator[bytes]:
     distinct, control, data = pack_ids(ids)
     sink = pa.BufferOutputStream()
-    batch = pa.record_batch([pa.array([k.as_py() for k in keys], kind)], ["key"])
+    batch = pa.record_batch([keys], ["key"])
     with pa.ipc.new_stream(sink, batch.schema) as stream:
         stream.write_batch(batch)
     named = sink.getvalue().to_pybytes()
     yield MAGIC
-    yield np.array([len(documents), len(ids), len(distinct), len(data), len(named)], "<u8").tobytes()
+    yield np.array([len(sizes), len(ids), len(distinct), len(data), len(named)], "<u8").tobytes()
     yield distinct.tobytes()
-    yield np.array([len(d) for d in documents], "<u8").tobytes()
+    yield sizes.astype("<u8").tobytes()
     yield control.tobytes()
     yield data.tobytes()
     yield named
@@ -89,35 +87,21 @@ def _block(keys: list[pa.Scalar], kind: pa.DataType, documents: list[np.ndarray]
 
 def _write_file(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Encode one range of documents into one file; returns its number, name and size."""
-    batches = (b for b in batches if b.num_rows)
-    first = next(batches, None)
+    groups = group_batches(batches, column=1)
+    first = next(groups, None)
     if first is None:
         return
     number = TaskContext.get().partitionId()
     uri = f"{folder}/part-{number:06d}.ids"
-    encode, end = encoder(tokenizer).encode, np.array([end_id])
-    total = documents_total = 0
+    documents = total = 0
     with write_whole(uri) as out:
-        keys, documents, held = [], [], 0
-
-        def flush():
-            for piece in _block(keys, first.schema.field(0).type, documents):
-                out.write(piece)
-
-        for batch in chain([first], batches):
-            for key, ids in zip(batch.column(0), encode([t or "" for t in batch.column(1).to_pylist()])):
-                ids = np.concatenate([ids, end]).astype("<u4")
-                keys.append(key)
-                documents.append(ids)
-                held += len(ids)
-                if held >= BLOCK_IDS:
-                    flush()
-                    total, documents_total = total + held, documents_total + len(keys)
-                    keys, documents, held = [], [], 0
-        if keys:
-            flush()
-            total, documents_total = total + held, documents_total + len(keys)
-    yield pa.record_batch([[number], [uri], [documents_total], [total]], ["number", "file", "documents", "ids"])
+        for group in chain([first], groups):
+            ids, sizes = encode_texts(group.column(1), tokenizer)
+            ids = np.insert(ids, np.cumsum(sizes), end_id)
+            for part in _pack_block(group.column(0), sizes + 1, ids):
+                out.write(part)
+            documents, total = documents + len(sizes), total + len(ids)
+    yield pa.record_batch([[number], [uri], [documents], [total]], ["number", "file", "documents", "ids"])
 
 
 def write_token_files(docs: DataFrame, key: str, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
