@@ -47,6 +47,31 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray,
     return ids[ids != mark], np.diff(ends, prepend=-1) - 1
 
 
+class PieceTable:
+    """Ids of the pieces met lately. It lives as long as the worker and is started anew when full."""
+
+    def __init__(self, tokenizer: Tokenizer, most: int = 1_000_000):
+        self.tokenizer, self.most = tokenizer, most
+        self.pieces = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_list(pa.uint32()))
+
+    def encode(self, pieces: pa.Array) -> pa.Array:
+        """Ids of distinct ``pieces``, encoding only those that the table lacks."""
+        if len(self.pieces) > self.most:
+            self.pieces, self.ids = self.pieces[:0], self.ids[:0]
+        new = pieces.filter(pc.invert(pc.is_in(pieces, value_set=self.pieces)))
+        if len(new):
+            ids, counts = _encode_pieces(self.tokenizer, new.to_pylist())
+            lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]), pa.array(ids))
+            self.pieces, self.ids = pa.concat_arrays([self.pieces, new]), pa.concat_arrays([self.ids, lists])
+        return self.ids.take(pc.index_in(pieces, value_set=self.pieces))
+
+
+@lru_cache(maxsize=1)
+def piece_table(path: str) -> PieceTable:
+    return PieceTable(load_tokenizer(path))
+
+
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of ``texts`` in order, and how many each text has; NULL counts as empty.
 
@@ -70,8 +95,8 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     # A piece with a line break inside cannot share a line with others.
     broken = pc.match_substring_regex(pieces, r"[\r\n]").to_numpy(zero_copy_only=False)
     plain = np.flatnonzero(~joined & ~broken)
-    ids, counts = _encode_pieces(tokenizer, pieces.take(pa.array(plain)).to_pylist()) if len(plain) else (
-        np.empty(0, np.uint32), np.empty(0, np.int64))
+    known = piece_table(path).encode(pieces.take(pa.array(plain)))
+    ids, counts = known.flatten().to_numpy(), pc.list_value_length(known).to_numpy()
     apart = np.flatnonzero(~joined & broken)
     # A text's first piece has no space before it; a text encoded whole is its own first piece.
     firsts = pc.if_else(pa.array(whole), texts, split.flatten().take(pa.array(starts)))
