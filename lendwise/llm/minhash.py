@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 WORDS_PER_SHINGLE = 5
@@ -10,19 +12,6 @@ _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD
                 np.uint64)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word; emptied when it holds very many."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        number = self[word] = xxh3_64_intdigest(word)
-        return number
-
-
-_hashes = WordHashes()
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -30,22 +19,35 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def hash_shingles(words: list[bytes], size: int = WORDS_PER_SHINGLE) -> np.ndarray:
+def hash_words(texts: pa.Array) -> list[np.ndarray]:
+    """64-bit hash of every word of each text, in order; letters A-Z count as lower case."""
+    if not len(texts):
+        return []
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    coded = words.flatten().dictionary_encode()
+    distinct = np.fromiter((xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    numbers = coded.indices.to_numpy()
+    # White space at a text's ends leaves an empty string there.
+    filled = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)[numbers]
+    ends = np.concatenate([[0], np.cumsum(filled)])[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()]
+    return np.split(distinct[numbers[filled]], ends[:-1])
+
+
+def hash_shingles(words: np.ndarray, size: int = WORDS_PER_SHINGLE) -> np.ndarray:
     """Hash of every run of ``size`` words, in order; of the whole sequence if it is shorter."""
-    if not words:
-        return np.empty(0, np.uint64)
-    numbers = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    if not len(words):
+        return words
     size = min(size, len(words))
     runs = len(words) - size + 1
     total = np.full(runs, size, np.uint64)
     for i in range(size):
-        total += mix(numbers[i:i + runs] * _ODD[i] + np.uint64(i))
+        total += mix(words[i:i + runs] * _ODD[i] + np.uint64(i))
     return mix(total)
 
 
-def shingle_set(text: bytes | None) -> np.ndarray:
-    """Distinct shingle hashes of a text, ascending; letters A-Z count as lower case."""
-    return np.unique(hash_shingles((text or b"").lower().split()))
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """Distinct shingle hashes of each text, ascending."""
+    return [np.unique(hash_shingles(words)) for words in hash_words(texts)]
 
 
 def super_min_hash(sets: list[np.ndarray], size: int) -> np.ndarray:

@@ -20,15 +20,13 @@ the smallest id of its group, or NULL if it has none; an empty table gives no ro
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh3_128_digest
 
 from lendwise.llm.components import connect
-from lendwise.llm.minhash import hash_bands, shingle_set, super_min_hash
+from lendwise.llm.minhash import hash_bands, shingle_sets, super_min_hash
 from lendwise.sources.files import read_table
 from lendwise.workspace import Workspace
 
@@ -43,7 +41,7 @@ _SIGNED = "struct<node:binary,n_shingles:bigint,signature:binary,bands:array<big
 
 
 def _sign_batch(texts: pa.Array) -> pa.Array:
-    sets = [shingle_set(text.as_py()) for text in texts]
+    sets = shingle_sets(texts)
     filled = [i for i, s in enumerate(sets) if len(s)]
     nodes, signatures, bands = [None] * len(sets), [None] * len(sets), [None] * len(sets)
     at = 0
@@ -69,15 +67,14 @@ def _agreeing(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array((one == other).sum(axis=1) if len(one) else [], pa.int64())
 
 
-@lru_cache(maxsize=64)
-def _cached_set(text: bytes) -> np.ndarray:
-    return shingle_set(text)
-
-
 def _similar(one: pa.Array, other: pa.Array) -> pa.Array:
-    found = []
-    for a, b in zip(one, other):
-        a, b = _cached_set(a.as_py()), _cached_set(b.as_py())
+    found, sets = [], {}
+    both = pa.concat_arrays([one, other]).dictionary_encode()  # a head stands beside many texts
+    for a, b in both.indices.to_numpy().reshape(2, -1).T:
+        for i in (a, b):
+            if i not in sets:
+                sets[i] = shingle_sets(both.dictionary.slice(i, 1))[0]
+        a, b = sets[a], sets[b]
         shared = len(np.intersect1d(a, b, assume_unique=True))
         found.append(100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared))
     return pa.array(found, pa.bool_())
@@ -121,7 +118,7 @@ def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
     Returns ``key``, ``n_shingles``, ``component_id`` (the group's smallest key) and ``kept``.
     """
     work = Workspace(docs.sparkSession, name="near-duplicates")
-    texts = docs.select(F.col(key).alias("key"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select(F.col(key).alias("key"), "text")
     signed = work.materialize(texts.select("key", F.arrow_udf(_sign_batch, _SIGNED)("text").alias("s"))
                               .select("key", "s.*"), "signed")
     members = signed.filter("node is not null")
@@ -171,7 +168,7 @@ def _texts_of(texts: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _node_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([xxh3_128_digest(shingle_set(text.as_py()).tobytes()) for text in texts], pa.binary())
+    return pa.array([xxh3_128_digest(s.tobytes()) for s in shingle_sets(texts)], pa.binary())
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
