@@ -15,6 +15,8 @@ are all reported; repeated rows are reported alike; an empty table on either sid
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -46,22 +48,22 @@ class ItemsOfLength:
         self.ids, self.length = ids, words.shape[1]
         self.fingerprints = sim_hash(words)
         self.shingles = [np.unique(hash_shingles(w)) for w in words]
-        self.blocks: dict[tuple[int, int], list[int]] = {}
-        for item, blocks in enumerate(self.cut(self.fingerprints)):
-            for place, value in enumerate(blocks.tolist()):
-                self.blocks.setdefault((place, value), []).append(item)
+        self.blocks = self.cut(self.fingerprints)
 
     @staticmethod
     def cut(fingerprints: np.ndarray) -> np.ndarray:
         shifts = np.arange(RADIUS + 1, dtype=np.uint64) * np.uint64(BLOCK_BITS)
         return (fingerprints[:, None] >> shifts) & np.uint64((1 << BLOCK_BITS) - 1)
 
-    def near(self, fingerprint: np.ndarray) -> list[int]:
-        """Items whose fingerprint is within the radius of one fingerprint, given as an array of one."""
-        found = {i for block in enumerate(self.cut(fingerprint)[0].tolist()) for i in self.blocks.get(block, ())}
-        candidates = np.fromiter(found, np.int64, len(found))
-        distance = np.bitwise_count(self.fingerprints[candidates] ^ fingerprint)
-        return candidates[distance <= RADIUS].tolist()
+    def near(self, fingerprints: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs (place in ``fingerprints``, item) within the radius, found by their common blocks."""
+        blocks = self.cut(fingerprints)
+        step = max(1, (1 << 20) // len(self.ids))
+        for at in range(0, len(blocks), step):
+            common = (blocks[at:at + step, None, :] == self.blocks[None]).any(axis=2)
+            windows, items = np.nonzero(common)
+            near = np.bitwise_count(fingerprints[at + windows] ^ self.fingerprints[items]) <= RADIUS
+            yield from zip((at + windows[near]).tolist(), items[near].tolist())
 
 
 class Benchmark:
@@ -116,11 +118,10 @@ class Benchmark:
 
     def _match(self, words: np.ndarray, items: ItemsOfLength, starts: np.ndarray, best: dict[int, tuple]) -> None:
         windows = words[starts[:, None] + np.arange(items.length)]
-        for start, window, fingerprint in zip(starts.tolist(), windows, sim_hash(windows)[:, None]):
-            for item in items.near(fingerprint):
-                alike = float(self.similarity(np.unique(hash_shingles(window)), items.shingles[item]))
-                if alike >= LEAST_SIMILARITY and alike > best.get(items.ids[item], (0, 0, 0, 0.0))[3]:
-                    best[items.ids[item]] = (items.ids[item], start, items.length, alike)
+        for place, item in items.near(sim_hash(windows)):
+            alike = float(self.similarity(np.unique(hash_shingles(windows[place])), items.shingles[item]))
+            if alike >= LEAST_SIMILARITY and alike > best.get(items.ids[item], (0, 0, 0, 0.0))[3]:
+                best[items.ids[item]] = (items.ids[item], int(starts[place]), items.length, alike)
 
 
 def _search(texts: Column, benchmark: Broadcast) -> Column:
