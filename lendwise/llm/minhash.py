@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from lendwise.llm.words import copy_texts
+
 WORDS_PER_SHINGLE = 5
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F],
                 np.uint64)
@@ -23,7 +25,7 @@ def hash_words(texts: pa.Array) -> list[np.ndarray]:
     """64-bit hash of every word of each text, in order; letters A-Z count as lower case."""
     if not len(texts):
         return []
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), "")))
+    words = pc.ascii_split_whitespace(pc.ascii_lower(copy_texts(texts)))
     coded = words.flatten().dictionary_encode()
     distinct = np.fromiter((xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
     numbers = coded.indices.to_numpy()

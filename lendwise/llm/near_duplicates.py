@@ -115,12 +115,13 @@ def _pair(one: str, other: str) -> list[Column]:
 def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
     """``n_shingles`` and group of every row of ``docs`` (``text``).
 
-    Returns ``key``, ``n_shingles``, ``component_id`` (the group's smallest key) and ``kept``.
+    Returns ``key``, ``n_shingles``, ``component_id`` (the group's smallest key), ``kept``, and ``content``, a
+    hash of the text that tells apart rows with equal keys.
     """
     work = Workspace(docs.sparkSession, name="near-duplicates")
     texts = docs.select(F.col(key).alias("key"), "text")
-    signed = work.materialize(texts.select("key", F.arrow_udf(_sign_batch, _SIGNED)("text").alias("s"))
-                              .select("key", "s.*"), "signed")
+    signed = work.materialize(texts.select("key", F.xxhash64("text").alias("content"), F.arrow_udf(_sign_batch, _SIGNED)("text").alias("s"))
+                              .select("key", "content", "s.*"), "signed")
     members = signed.filter("node is not null")
     nodes = work.materialize(members.groupBy("node").agg(
         F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
@@ -152,10 +153,18 @@ def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
     of_group = named.join(names, "group").select("node", "component_id")
     of_class = (nodes.select("node", F.col("key").alias("least")).join(of_group, "node", "left")
                 .select("node", F.coalesce("component_id", "least").alias("component_id")))
-    return (signed.select("key", "n_shingles", "node").join(of_class, "node", "left")
+    return (signed.select("key", "content", "n_shingles", "node").join(of_class, "node", "left")
             .withColumn("component_id", F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component_id")))
             .select(F.col("key").alias(key), "n_shingles", "component_id",
-                    F.col("key").eqNullSafe(F.col("component_id")).alias("kept")))
+                    F.col("key").eqNullSafe(F.col("component_id")).alias("kept"), "content"))
+
+
+def keep_one_of_each(docs: DataFrame, key: str) -> DataFrame:
+    """``docs`` without the near-duplicates of another row, with its columns unchanged; of equal rows one stays."""
+    dropped = group_near_duplicates(docs, key).filter("not kept").select(F.col(key).alias("_key"), "content").distinct()
+    rows = docs.select(F.col(key).alias("_key"), F.xxhash64("text").alias("content"), F.struct("*").alias("row"))
+    same = rows["_key"].eqNullSafe(dropped["_key"]) & (rows["content"] == dropped["content"])
+    return rows.join(dropped, same, "left_anti").dropDuplicates(["_key", "content"]).select("row.*")
 
 
 def _texts_of(texts: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from lendwise.llm.words import copy_texts
+
 #: Tasks already use every core.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -82,7 +84,7 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     if not len(texts):
         return np.empty(0, np.uint32), np.empty(0, np.int64)
     tokenizer = load_tokenizer(path)
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = copy_texts(texts)
     split = pc.split_pattern(texts, " ")
     starts = split.offsets.to_numpy()[:-1] - split.offsets[0].as_py()
     coded = split.flatten().dictionary_encode()

@@ -7,6 +7,8 @@ A word is a maximal run of characters other than the space and U+0009 to U+000D.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: The same words as a regular expression for SQL functions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -14,6 +16,14 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
 
+def copy_texts(texts: pa.Array) -> pa.Array:
+    """Texts in buffers of their own, NULL as empty.
+
+    Arrow's string functions can read the wrong bytes after a part of a larger array is cast.
+    """
+    return pc.fill_null(texts.take(pa.array(np.arange(len(texts)))), "").cast(pa.large_string())
+
+
 def count_code_points(text: bytes) -> int:
     return len(text.translate(None, _CONTINUATION_BYTES))
 
