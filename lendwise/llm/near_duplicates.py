@@ -4,8 +4,9 @@
    Texts with equal sets form a class, which is one node from here on.
 2. Nodes that share a band are candidates. A band shared by very many nodes does not make all pairs:
    in each round every node is compared with one head per band only, and confirmed links join nodes
-   into groups. After these rounds most bands hold one group. Only nodes of different groups in the
-   same band are still compared with each other, so no link between groups is missed.
+   into groups. After these rounds most bands hold one group. Nodes of bands that still hold several are
+   compared across groups if they share one of their rarest shingles. Sets similar enough always do, while
+   texts that only share a passage known to many do not.
 3. A candidate counts as a link when the similarity of the full shingle sets reaches the threshold.
    Set sizes and signatures drop hopeless candidates before texts are fetched.
 4. Union-find over the links gives the groups, and each group's smallest id names it.
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from xxhash import xxh3_128_digest
 
 from lendwise.llm.components import connect
@@ -112,6 +113,32 @@ def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
+def _shingle_batch(texts: pa.Array) -> pa.Array:
+    return pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
+
+
+def _share_rare_shingle(nodes: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """Pairs of ``nodes`` (``node``, ``group``) of different groups whose sets can be similar enough.
+
+    With shingles in any common order, two such sets share one of the first n - 0.75 n + 1 of each. Here
+    the rarest come first.
+    """
+    shingles = F.arrow_udf(_shingle_batch, "array<bigint>")("text")
+    held = work.materialize(nodes.join(texts, "node").select("node", "group", shingles.alias("shingles"))
+                            .select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")),
+                            "open-shingles")
+    counts = held.groupBy("shingle").agg(F.count("*").alias("count")).filter("count > 1")
+    counted = held.join(counts, "shingle", "left").withColumn("count", F.coalesce("count", F.lit(1)))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
+    first = F.col("n") - F.ceil(F.col("n") * SIMILAR_PERCENT / 100) + 1
+    rare = work.materialize(counted.withColumn("place", place).filter((F.col("place") <= first) & (F.col("count") > 1))
+                            .select("node", "group", "n", "shingle"), "rare-shingles")
+    other = rare.select("shingle", F.col("node").alias("other"), F.col("group").alias("other_group"), F.col("n").alias("m"))
+    near_size = 100 * F.least("n", "m") >= SIMILAR_PERCENT * F.greatest("n", "m")
+    return (rare.join(other, "shingle").filter((F.col("node") < F.col("other")) & (F.col("group") != F.col("other_group")) & near_size)
+            .select(*_pair("node", "other")))
+
+
 def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
     """``n_shingles`` and group of every row of ``docs`` (``text``).
 
@@ -139,10 +166,8 @@ def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
         if turn < HEAD_ROUNDS:
             pairs = held.join(heads, "band").filter("group <> head_group").select(*_pair("node", "head"))
         else:
-            held = work.materialize(held.join(heads.select("band"), "band"), "open-bands")
-            other = held.select("band", F.col("node").alias("other"), F.col("group").alias("other_group"))
-            pairs = (held.join(other, "band").filter("node < other and group <> other_group")
-                     .select(*_pair("node", "other")))
+            open_nodes = held.join(heads.select("band"), "band").select("node", "group").distinct()
+            pairs = _share_rare_shingle(open_nodes, texts, work)
         found = _confirm(pairs.distinct(), nodes, texts, work, f"links-{turn}")
         links = found if links is None else links.unionByName(found)
         groups = connect(links, work, f"round-{turn}")
