@@ -36,4 +36,5 @@ def parse_emp_length(c: Column | str, under_one: int = 0) -> Column:
 
 def parse_issue_date(c: Column | str) -> Column:
     """'d MMMM yyyy' text to a date; malformed, empty or impossible dates give NULL."""
-    return F.try_to_date(_col(c), ISSUE_DATE_FORMAT)
+    text = _col(c)
+    return F.when(text.rlike(r"^\d{1,2} "), F.try_to_date(text, ISSUE_DATE_FORMAT))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lendwise.functions import discretize, letter_grade, log1p, parse_emp_length
 from lendwise.functions.text import tidy_lower, tidy_upper
@@ -18,7 +18,7 @@ from lendwise.operators.lookup import merge_lookup
 from lendwise.operators.relational import enrich_with_default, sample_rows, top_n
 from lendwise.plans import cleaning, serving, transform
 from lendwise.schema import ONE_HOT_SOURCES, RAW_COLUMNS, RAW_SCHEMA
-from lendwise.sources.files import read_csv, read_loans, read_table, spread, write_csv
+from lendwise.sources.files import read_csv, read_loans, read_table, write_csv
 from lendwise.workspace import Workspace
 
 
@@ -30,7 +30,7 @@ def tidy_loans(spark: SparkSession, directory: str) -> DataFrame:
 
 def impute_emp_title_by_group(spark: SparkSession, directory: str) -> DataFrame:
     """Missing employer titles take the most frequent title of their (grade, home ownership)."""
-    df = read_loans(spark, directory, spread_input=True).select(
+    df = read_loans(spark, directory).select(
         "loan_id", "grade", tidy_upper("home_ownership").alias("home_ownership"),
         tidy_lower("emp_title").alias("emp_title"))
     return fill.fill_group_mode(df, "emp_title", ["grade", "home_ownership"], Workspace(spark))
@@ -40,7 +40,7 @@ def impute_emp_length_by_group(spark: SparkSession, directory: str) -> DataFrame
     """Missing employment lengths take the most frequent length of their (title, income),
     after titles are filled; lengths then become whole years."""
     ws = Workspace(spark)
-    df = read_loans(spark, directory, spread_input=True).select(
+    df = read_loans(spark, directory).select(
         "loan_id", "grade", tidy_upper("home_ownership").alias("home_ownership"),
         tidy_lower("emp_title").alias("emp_title"), "annual_inc", "emp_length")
     df = fill.fill_group_mode(df, "emp_title", ["grade", "home_ownership"], ws)
@@ -51,19 +51,19 @@ def impute_emp_length_by_group(spark: SparkSession, directory: str) -> DataFrame
 
 def impute_int_rate_grade_mean(spark: SparkSession, directory: str) -> DataFrame:
     """Missing interest rates take their grade's mean rate."""
-    df = read_loans(spark, directory, spread_input=True).select("loan_id", "grade", "int_rate")
+    df = read_loans(spark, directory).select("loan_id", "grade", "int_rate")
     return fill.fill_group_mean(df, "int_rate", ["grade"], Workspace(spark))
 
 
 def impute_int_rate_grade_median(spark: SparkSession, directory: str) -> DataFrame:
     """Missing interest rates take their grade's exact median rate."""
-    df = read_loans(spark, directory, spread_input=True).select("loan_id", "grade", "int_rate")
+    df = read_loans(spark, directory).select("loan_id", "grade", "int_rate")
     return fill.fill_group_median(df, "int_rate", ["grade"], Workspace(spark))
 
 
 def impute_by_type(spark: SparkSession, directory: str) -> DataFrame:
     """Every NULL filled: 0 for numbers, the most frequent value for text and flags."""
-    return fill.fill_by_type(read_loans(spark, directory, spread_input=True))
+    return fill.fill_by_type(read_loans(spark, directory))
 
 
 def loan_features(spark: SparkSession, directory: str) -> DataFrame:
@@ -115,7 +115,7 @@ def label_encode_desc(spark: SparkSession, directory: str) -> DataFrame:
 def loan_clean_stage(spark: SparkSession, directory: str) -> DataFrame:
     """The batch cleaning stage, written as Parquet with its lookup as CSV, read back."""
     ws = Workspace(spark, name="clean-stage")
-    return cleaning.run_clean_stage(spark, read_loans(spark, directory, spread_input=True), ws.path("stages"), ws)
+    return cleaning.run_clean_stage(spark, read_loans(spark, directory), ws.path("stages"), ws)
 
 
 def cleaning_lookup(spark: SparkSession, directory: str) -> DataFrame:
@@ -125,13 +125,13 @@ def cleaning_lookup(spark: SparkSession, directory: str) -> DataFrame:
 
 def encoding_lookup(spark: SparkSession, directory: str) -> DataFrame:
     """The full lookup shared by batch and stream: recodes, grade letters, label codes."""
-    return transform.fit_encoding_lookup(read_loans(spark, directory, spread_input=True))
+    return transform.fit_encoding_lookup(read_loans(spark, directory))
 
 
 def loan_transform_stage(spark: SparkSession, directory: str) -> DataFrame:
     """Clean then transform stage (features, codes, an indicator per observed level, logs)."""
     ws = Workspace(spark, name="transform-stage")
-    extract = read_loans(spark, directory, spread_input=True)
+    extract = read_loans(spark, directory)
     cleaning.run_clean_stage(spark, extract, ws.path("stages"), ws)
     transformed, _ = transform.run_transform_stage(spark, ws.path("stages"), extract, ws)
     return transformed
@@ -140,14 +140,14 @@ def loan_transform_stage(spark: SparkSession, directory: str) -> DataFrame:
 def serving_table_load(spark: SparkSession, directory: str) -> DataFrame:
     """Raw extract to clean and transform stages, then a fresh serving table and lookup."""
     ws = Workspace(spark, name="serving-load")
-    return serving.load_serving_table(spark, read_loans(spark, directory, spread_input=True), ws.path("serving"), ws)
+    return serving.load_serving_table(spark, read_loans(spark, directory), ws.path("serving"), ws)
 
 
 def serving_bootstrap(spark: SparkSession, directory: str) -> DataFrame:
     """Start-up: reuse a saved serving table and lookup, else rebuild them; run twice here
     to show the second start changes nothing."""
     ws = Workspace(spark, name="bootstrap")
-    extract = read_loans(spark, directory, spread_input=True)
+    extract = read_loans(spark, directory)
     serving.bootstrap(spark, extract, ws.path("serving"), ws)
     return serving.bootstrap(spark, extract, ws.path("serving"), ws)
 
@@ -176,20 +176,20 @@ def loan_reporting_view(spark: SparkSession, directory: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, directory: str) -> DataFrame:
     """Levels of the one-hot sources with their order and frequency."""
-    df = transform.tidy_sources(read_loans(spark, directory, spread_input=True).select(*ONE_HOT_SOURCES))
+    df = transform.tidy_sources(read_loans(spark, directory).select(*ONE_HOT_SOURCES))
     return fit_levels(df, ONE_HOT_SOURCES)
 
 
 def one_hot_encode(spark: SparkSession, directory: str) -> DataFrame:
     """An indicator per observed level of the category sources, next to the loan key."""
-    df = transform.tidy_sources(read_loans(spark, directory, spread_input=True).select("loan_id", *ONE_HOT_SOURCES))
+    df = transform.tidy_sources(read_loans(spark, directory).select("loan_id", *ONE_HOT_SOURCES))
     levels = collect_levels(fit_levels(df, ONE_HOT_SOURCES))
     return one_hot(df, levels)
 
 
 def one_hot_decode_status(spark: SparkSession, directory: str) -> DataFrame:
     """Status indicators built from the data, then decoded back to status text."""
-    df = read_loans(spark, directory, spread_input=True).select("loan_id", "loan_status")
+    df = read_loans(spark, directory).select("loan_id", "loan_status")
     levels = collect_levels(fit_levels(df, ["loan_status"]))
     encoded = one_hot(df, levels)
     return encoded.select("loan_id", decode_one_hot("loan_status", levels["loan_status"])
@@ -198,7 +198,7 @@ def one_hot_decode_status(spark: SparkSession, directory: str) -> DataFrame:
 
 def lookup_merge(spark: SparkSession, directory: str) -> DataFrame:
     """Cleaning lookup merged with the full lookup twice; the second merge adds nothing."""
-    extract = read_loans(spark, directory, spread_input=True)
+    extract = read_loans(spark, directory)
     full = transform.fit_encoding_lookup(extract)
     once = merge_lookup(cleaning.cleaning_lookup(extract), full)
     return merge_lookup(once, full)
@@ -219,20 +219,20 @@ def top_loans_by_amount(spark: SparkSession, directory: str, n: int = 100) -> Da
 
 
 def loan_sample(spark: SparkSession, directory: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Seeded Bernoulli sample of loans, rows unchanged; the same rows whatever the partitioning.
+    """Seeded Bernoulli sample of loans, rows unchanged; the same rows however the input is stored.
 
-    A row's fate is a hash of the seed and its place in the input (file name and
-    row index), so copies of a row are kept or dropped independently.
+    A row's fate is a hash of the seed, its content and its number among equal rows, so copies of a
+    row are kept or dropped independently.
     """
-    df = read_table(spark, directory, "loan_extract")
-    identity = df.select("*", F.col("_metadata.file_name").alias("_file"),
-                         F.col("_metadata.row_index").alias("_row"))
-    return sample_rows(identity, fraction, seed, ["_file", "_row"]).select(*RAW_COLUMNS)
+    df = read_table(spark, directory, "loan_extract").select(*RAW_COLUMNS)
+    equal_rows = Window.partitionBy("_content").orderBy("_content")
+    numbered = df.withColumn("_content", F.xxhash64(*RAW_COLUMNS)).withColumn("_copy", F.row_number().over(equal_rows))
+    return sample_rows(numbered, fraction, seed, ["_content", "_copy"]).select(*RAW_COLUMNS)
 
 
 def export_ready(spark: SparkSession, directory: str) -> DataFrame:
     """Tidied loans with date columns as text and every NULL filled by type, ready for a sink."""
-    df = cleaning.tidy(read_loans(spark, directory, spread_input=True))
+    df = cleaning.tidy(read_loans(spark, directory))
     dated = df.select(*[F.date_format(c, "yyyy-MM-dd").alias(c) if "date" in c else F.col(c)
                         for c in df.columns])
     return fill.fill_by_type(dated)
@@ -369,7 +369,7 @@ def state_page_extract(spark: SparkSession, directory: str) -> DataFrame:
     """Name and code cells of every table body row across the scraped state pages."""
     from lendwise.sources.pages import extract_name_code
 
-    return extract_name_code(spread(read_table(spark, directory, "state_pages").select("page_id", "html")))
+    return extract_name_code(read_table(spark, directory, "state_pages").select("page_id", "html"))
 
 
 STATE_PAGE_EXTRACT_SQL = r"""WITH p AS (SELECT DISTINCT page_id, html FROM state_pages),
@@ -390,7 +390,7 @@ def state_code_dimension(spark: SparkSession, directory: str) -> DataFrame:
     from lendwise.operators.modes import top_value
     from lendwise.sources.pages import extract_name_code
 
-    rows = extract_name_code(spread(read_table(spark, directory, "state_pages").select("page_id", "html")))
+    rows = extract_name_code(read_table(spark, directory, "state_pages").select("page_id", "html"))
     codes = rows.where(F.col("state_code").rlike("^[A-Z]{2}$") & (F.col("state_name") != ""))
     names = (codes.groupBy("state_code", "state_name").agg(F.count(F.lit(1)).alias("_n"))
              .groupBy("state_code").agg(top_value("state_name", "_n").alias("state_name")))

@@ -9,10 +9,10 @@ from lendwise.jobs.sql_fragments import (
     installment_sql, issue_date_sql, length_sql, letter_sql, log_sql,
 )
 from lendwise.plans import cleaning, serving
-from lendwise.plans.transform import fit_encoding_lookup, tidy_sources
-from lendwise.sources.files import read_loans, read_table, spread
+from lendwise.plans.transform import fit_encoding_lookup, fixed_indicators, tidy_sources
+from lendwise.sources.files import read_loans, read_table
 from lendwise.streaming import decode
-from lendwise.streaming.clean import fill_from_history, fit_fill_statistics, fixed_indicators, lookup_mapped
+from lendwise.streaming.clean import fill_from_history, fit_fill_statistics, lookup_mapped
 from lendwise.streaming.ingest import IngestPaths, run_ingest, table_feed
 from lendwise.workspace import Workspace
 
@@ -20,7 +20,7 @@ FEED = "loan_messages"
 
 
 def _decoded(spark: SparkSession, directory: str) -> DataFrame:
-    return decode.decode_feed(spread(read_table(spark, directory, FEED)))
+    return decode.decode_feed(read_table(spark, directory, FEED))
 
 
 def loan_stream_decode(spark: SparkSession, directory: str) -> DataFrame:
@@ -30,12 +30,12 @@ def loan_stream_decode(spark: SparkSession, directory: str) -> DataFrame:
 
 def loan_stream_until_eof(spark: SparkSession, directory: str) -> DataFrame:
     """Where each feed partition ends, and its data and broken messages before the end."""
-    return decode.feed_ends(spread(read_table(spark, directory, FEED)))
+    return decode.feed_ends(read_table(spark, directory, FEED))
 
 
 def stream_fill_statistics(spark: SparkSession, directory: str) -> DataFrame:
     """Fill values for streamed loans: clean title mode, length mode and mean rate."""
-    clean = cleaning.clean(read_loans(spark, directory, spread_input=True), Workspace(spark, name="fill-stats"))
+    clean = cleaning.clean(read_loans(spark, directory), Workspace(spark, name="fill-stats"))
     s = fit_fill_statistics(clean)
     return spark.createDataFrame([(s.emp_title_mode, s.emp_length_mode, s.int_rate_mean)],
                                  "emp_title_mode string, emp_length_mode int, int_rate_mean double")
@@ -43,7 +43,7 @@ def stream_fill_statistics(spark: SparkSession, directory: str) -> DataFrame:
 
 def stream_impute_from_history(spark: SparkSession, directory: str) -> DataFrame:
     """Streamed loans with titles, lengths, rates and joint incomes filled from batch statistics."""
-    clean = cleaning.clean(read_loans(spark, directory, spread_input=True), Workspace(spark, name="stream-impute"))
+    clean = cleaning.clean(read_loans(spark, directory), Workspace(spark, name="stream-impute"))
     filled = fill_from_history(_decoded(spark, directory), fit_fill_statistics(clean))
     return filled.select("kafka_partition", "kafka_offset", "loan_id", "emp_title", "emp_length", "int_rate",
                          "annual_inc_joint")
@@ -58,7 +58,7 @@ def stream_one_hot_fixed(spark: SparkSession, directory: str) -> DataFrame:
 def stream_lookup_codes(spark: SparkSession, directory: str) -> DataFrame:
     """Label codes and in-place recodes of streamed loans from the batch lookup."""
     ws = Workspace(spark, name="stream-lookup")
-    lookup = ws.materialize(fit_encoding_lookup(read_loans(spark, directory, spread_input=True)), "encoding_lookup")
+    lookup = ws.materialize(fit_encoding_lookup(read_loans(spark, directory)), "encoding_lookup")
     return lookup_mapped(_decoded(spark, directory), lookup)
 
 
@@ -75,7 +75,7 @@ def stream_new_loans(spark: SparkSession, directory: str) -> DataFrame:
 def _ingest(spark: SparkSession, directory: str, capture: bool) -> tuple[Workspace, IngestPaths]:
     ws = Workspace(spark, name="ingest")
     serving_dir = ws.path("serving")
-    serving.bootstrap(spark, read_loans(spark, directory, spread_input=True), serving_dir, ws)
+    serving.bootstrap(spark, read_loans(spark, directory), serving_dir, ws)
     clean = spark.read.parquet(f"{serving.stage_path(serving_dir)}/clean")
     stats = fit_fill_statistics(clean)
     lookup = serving.read_lookup(spark, serving_dir)
@@ -88,7 +88,7 @@ def loan_stream_ingest(spark: SparkSession, directory: str) -> DataFrame:
     """Stream the feed into the serving table; returns the rows the stream appended."""
     _, paths = _ingest(spark, directory, capture=False)
     table = spark.read.parquet(serving.table_path(paths.serving_dir))
-    return table.where(F.col(serving.BATCH_COLUMN) > serving.LOADED_BATCH).select(*serving.SERVING_COLUMNS)
+    return table.where(F.col(serving.BATCH_COLUMN) != serving.LOADED_BATCH).select(*serving.SERVING_COLUMNS)
 
 
 def loan_stream_capture(spark: SparkSession, directory: str) -> DataFrame:
@@ -98,7 +98,7 @@ def loan_stream_capture(spark: SparkSession, directory: str) -> DataFrame:
     raw = spark.read.parquet(f"{base}/raw")
     parsed = decode.parse_payload(raw)
     appended = spark.read.parquet(serving.table_path(paths.serving_dir)).where(
-        F.col(serving.BATCH_COLUMN) > serving.LOADED_BATCH)
+        F.col(serving.BATCH_COLUMN) != serving.LOADED_BATCH)
     counts = parsed.agg(F.count(F.lit(1)).alias("messages_received"),
                         F.count_if("is_object").alias("loans_decoded"))
     return counts.select("messages_received", "loans_decoded",

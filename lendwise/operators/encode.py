@@ -13,11 +13,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from lendwise.functions.text import slug, spaced
 
-# Guard against one-hot encoding a free-text column by mistake: the number of
-# indicator columns is the number of levels, and they become part of the schema.
-MAX_LEVELS = 1000
-
-
 def stack_columns(df: DataFrame, columns: Sequence[str], name: str = "column_name",
                   value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """One row per (input row, column): the column name and its value as text."""
@@ -66,22 +61,23 @@ def fit_levels(df: DataFrame, sources: Sequence[str],
                          "n_rows")
 
 
-def collect_levels(vocabulary: DataFrame, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Driver-side {source: [levels in order]}; raises instead of truncating a huge vocabulary."""
-    rows = vocabulary.where(F.col("position") <= max_levels).select("column_name", "level", "position").collect()
+def collect_levels(vocabulary: DataFrame) -> dict[str, list[str]]:
+    """{source: [levels in order]}; each level becomes a column, so they are part of the schema."""
     levels: dict[str, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["position"])):
-        levels.setdefault(r["column_name"], []).append(r["level"])
-    too_big = [c for c, lv in levels.items() if len(lv) > max_levels]
-    if too_big:
-        raise ValueError(f"more than {max_levels} levels in {too_big}; not a categorical column")
-    return levels
+    for row in vocabulary.select("column_name", "position", "level").toLocalIterator():
+        levels.setdefault(row["column_name"], []).append((row["position"], row["level"]))
+    return {source: [level for _, level in sorted(found)] for source, found in sorted(levels.items())}
 
 
 def indicator_name(source: str, level: str) -> str:
     return f"{source}_{level}"
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or back quotes, for ``F.col``."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def one_hot(df: DataFrame, levels: Mapping[str, Sequence[str]], drop_first: bool = False,
             keep_source: bool = False, level_of: Callable[[Column], Column] = slug) -> DataFrame:
     """Boolean ``<source>_<level>`` per level; NULL or unseen values give all false.
@@ -110,7 +106,7 @@ def decode_one_hot(source: str, levels: Sequence[str], label: Callable[[str], st
     """The label of the first true ``<source>_<level>`` indicator; NULL when none is true."""
     label = label or (lambda lvl: lvl.replace("_", " "))
     return F.coalesce(*[
-        F.when(F.col(indicator_name(source, lvl)), F.lit(label(lvl))) for lvl in levels
+        F.when(F.col(quoted(indicator_name(source, lvl))), F.lit(label(lvl))) for lvl in levels
     ], F.lit(None).cast("string"))
 
 

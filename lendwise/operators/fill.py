@@ -31,11 +31,6 @@ def _attach(df: DataFrame, stats: DataFrame, keys: Sequence[str], ws: Workspace
     return df.join(stats, on=list(keys), how="left")
 
 
-# Group-statistics tables with more rows than this are not broadcast; rows that
-# need a fill are then joined on their own instead of shuffling the whole table.
-BROADCAST_ROWS = 2_000_000
-
-
 def fill_group_mode(df: DataFrame, column: str, keys: Sequence[str], ws: Workspace | None = None,
                     fallback: bool = True) -> DataFrame:
     """Fill NULLs of ``column`` with the most frequent value of rows sharing ``keys``.
@@ -44,25 +39,17 @@ def fill_group_mode(df: DataFrame, column: str, keys: Sequence[str], ws: Workspa
     frequent value of the whole table (when ``fallback``). Ties: smallest value.
 
     With a workspace the (keys, value) counts are written once and serve both
-    the group modes and the overall mode. If the group modes are too many to
-    broadcast, only rows missing the value are joined to them (a shuffle of
-    those rows alone); the others pass through untouched.
+    the group modes and the overall mode. The table is read once; Spark
+    broadcasts the modes when they are small, and else splits hot groups.
     """
     counts = modes.value_counts(df, column, keys)
-    large = False
     if ws is not None:
         counts = ws.materialize(counts, f"counts_{column}_by_{'_'.join(keys)}")
-        # the count of a written table comes from file footers; groups are at most that many
-        large = counts.count() > BROADCAST_ROWS
     group = modes.group_modes(counts, column, keys, "_group_mode")
     overall = modes.overall_mode(counts, column) if fallback else None
     fill = F.coalesce(F.col(column), F.col("_group_mode"), F.lit(overall).cast(df.schema[column].dataType))
-    if not large:
-        joined = df.join(group, on=list(keys), how="left")
-        return _keep_order(joined.withColumn(column, fill), df.columns)
-    missing = df.where(F.col(column).isNull()).join(group, on=list(keys), how="left")
-    filled = _keep_order(missing.withColumn(column, fill), df.columns)
-    return df.where(F.col(column).isNotNull()).unionByName(filled)
+    joined = df.join(group, on=list(keys), how="left")
+    return _keep_order(joined.withColumn(column, fill), df.columns)
 
 
 def fill_group_mean(df: DataFrame, column: str, keys: Sequence[str],

@@ -97,8 +97,8 @@ def binned_counts(values: DataFrame, group: str, bounds: DataFrame, bins: int) -
     width_ok = F.col("hi") > F.col("lo")
     binned = values.join(b, group).select(
         group,
-        F.when(width_ok, F.least(F.lit(bins - 1), F.floor((F.col("value") - F.col("lo")) * bins
-                                                           / (F.col("hi") - F.col("lo"))))).otherwise(F.lit(0))
+        F.when(width_ok, F.greatest(F.lit(0), F.least(F.lit(bins - 1), F.floor(  # rounding may leave a mean below lo
+            (F.col("value") - F.col("lo")) * bins / (F.col("hi") - F.col("lo")))))).otherwise(F.lit(0))
         .cast("int").alias("bin"))
     counts = binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias("n_values"))
     grid = bounds.select(group, "lo", "hi", F.explode(F.sequence(

@@ -11,17 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lendwise.functions import letter_grade, log1p, monthly_installment, parse_issue_date
 from lendwise.operators.encode import apply_label_codes, fit_label_codes, fit_levels, collect_levels, one_hot
 from lendwise.operators.lookup import codes_as_lookup, grade_rules, lookup_codes, merge_lookup
 from lendwise.schema import (
-    LABEL_CODED_COLUMNS, ONE_HOT_SOURCES, SERVING_BASE_COLUMNS, SERVING_INDICATORS,
-    TRANSFORM_LOG_COLUMNS,
+    LABEL_CODED_COLUMNS, ONE_HOT_SOURCES, SERVING_COLUMNS, SERVING_LEVELS, TRANSFORM_LOG_COLUMNS,
 )
 from lendwise.plans.cleaning import OWNERSHIP_RECODES, TYPE_RECODES, recode, cleaning_lookup
-from lendwise.functions.text import tidy_lower, tidy_upper
+from lendwise.functions.text import slug_no_parens, tidy_lower, tidy_upper
 from lendwise.workspace import Workspace
 
 
@@ -93,17 +92,18 @@ def fit_vocabulary(clean: DataFrame, sources: Sequence[str] = ONE_HOT_SOURCES) -
     return collect_levels(fit_levels(clean, sources))
 
 
-def serving_rows(transformed: DataFrame) -> DataFrame:
-    """Conform transform-stage rows to the serving table's columns.
+def fixed_indicators() -> list[Column]:
+    """The serving table's indicators. They need no vocabulary: a level is matched on the value's slug
+    without parentheses, and one that the data lacks gives an all-false column."""
+    return [F.coalesce(slug_no_parens(source) == level, F.lit(False)).alias(f"{source}_{level}")
+            for source, levels in SERVING_LEVELS.items() for level in levels]
 
-    Indicator names lose parentheses, as database column names; a level the
-    data lacks gives an all-false column so the schema never depends on the data.
-    """
-    present = {c.replace("(", "").replace(")", ""): c for c in transformed.columns}
-    cols = [F.col(c) for c in SERVING_BASE_COLUMNS]
-    for ind in SERVING_INDICATORS:
-        cols.append(F.col(f"`{present[ind]}`").alias(ind) if ind in present else F.lit(False).alias(ind))
-    return transformed.select(*cols)
+
+def serving_rows(clean: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Clean rows with features, label codes and indicators in the serving table's columns."""
+    coded = apply_label_codes(add_features(clean), lookup_codes(lookup, LABEL_CODED_COLUMNS), LABEL_CODED_COLUMNS)
+    rows = coded.select("*", *fixed_indicators()).withColumns({c: log1p(c) for c in TRANSFORM_LOG_COLUMNS})
+    return rows.select(*SERVING_COLUMNS)
 
 
 def run_transform_stage(spark: SparkSession, stage_dir: str, extract: DataFrame,

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lendwise.functions.text import nan_to_null
 from lendwise.schema import RAW_SCHEMA
 
-# Text that marks NULL when CSV is read back. Writers emit NULL as an unquoted
-# empty field and an empty string as "", so only a field holding exactly this
-# control character would be misread.
-CSV_NULL_MARK = "\u0000"
-
 
 def table_path(directory: str, name: str) -> str:
     return f"{directory.rstrip('/')}/{name}.parquet"
@@ -31,30 +28,9 @@ def nulls_for_nan(df: DataFrame) -> DataFrame:
     ])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by a single task; spreading
-    it lets the per-row work that follows (tidying, parsing) use every core.
-    Inputs that are already split (any table of real size) pass through
-    untouched, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_loans(spark: SparkSession, directory: str, name: str = "loan_extract",
-               spread_input: bool = False) -> DataFrame:
-    """The raw loan extract with NaN read as NULL.
-
-    ``spread_input`` is for jobs that make several passes or heavy per-row work
-    over the extract (stages, fits): an extract that arrives in one piece is
-    then spread over the cores first.
-    """
-    df = nulls_for_nan(read_table(spark, directory, name))
-    return spread(df) if spread_input else df
+def read_loans(spark: SparkSession, directory: str, name: str = "loan_extract") -> DataFrame:
+    """The raw loan extract with NaN read as NULL."""
+    return nulls_for_nan(read_table(spark, directory, name))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -86,14 +62,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Read headed CSV written by ``write_csv`` with declared column types.
 
-    Malformed records raise instead of being dropped or nulled.
+    Malformed records raise instead of being dropped or nulled. Writers leave a
+    NULL empty and quote an empty string, so no text may stand for NULL; the
+    mark that the reader asks for is drawn at random each time.
     """
     return (spark.read.schema(schema)
             .option("header", True)
             .option("quote", '"')
             .option("escape", '"')
             .option("multiLine", True)
-            .option("nullValue", CSV_NULL_MARK)
+            .option("nullValue", uuid.uuid4().hex)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)

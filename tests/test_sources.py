@@ -149,16 +149,6 @@ def test_enrich_with_repeated_dimension_keys(spark):
     assert [(r.position, r.loan_id) for r in ranked] == [(1, 4), (2, 1), (3, 2)]
 
 
-def test_spread_only_splits_single_piece_inputs(spark):
-    from lendwise.sources.files import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores + 1)
-    assert spread(many).rdd.getNumPartitions() == cores + 1
-
-
 def test_workspace_lives_under_the_checkpoint_dir(spark):
     from lendwise.workspace import Workspace, checkpoint_root
 
