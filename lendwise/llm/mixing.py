@@ -109,6 +109,7 @@ def _fill(open_docs: DataFrame) -> DataFrame:
     """Documents of partly taken blocks, with ``more``: 1 for those that the last pass takes.
 
     Each turn takes documents in random order, among those that fit on their own, until one is too long.
+    At the end the shortest document left is taken too if that brings the words closer to the target.
     """
     block = Window.partitionBy("source_number", "block")
     ordered = block.orderBy("turn", "size").rowsBetween(Window.unboundedPreceding, 0)
@@ -119,7 +120,10 @@ def _fill(open_docs: DataFrame) -> DataFrame:
         filled = filled.withColumn("now", F.coalesce(F.col("run") <= F.col("left"), F.lit(False)))
         filled = filled.withColumn("left", F.col("left") - F.coalesce(F.max(F.when(F.col("now"), F.col("run"))).over(block), F.lit(0)))
         filled = filled.withColumn("more", F.greatest("more", F.col("now").cast("int")))
-    return filled.drop("run", "now", "left")
+    rest = F.when((F.col("more") == 0) & (F.col("size") > 0), F.col("size"))
+    shortest = F.row_number().over(block.orderBy(rest.asc_nulls_last(), "turn")) == 1
+    closer = shortest & rest.isNotNull() & (rest < 2 * F.col("left"))
+    return filled.withColumn("more", F.when(closer, 1).otherwise(F.col("more"))).drop("run", "now", "left")
 
 
 def deal_documents(docs: DataFrame, key: str, carry: list[str], seed: int = 0,
