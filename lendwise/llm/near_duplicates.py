@@ -4,9 +4,8 @@
    Texts with equal sets form a class, which is one node from here on.
 2. Nodes that share a band are candidates. A band shared by very many nodes does not make all pairs:
    in each round every node is compared with one head per band only, and confirmed links join nodes
-   into groups. After these rounds most bands hold one group. Nodes of bands that still hold several are
-   compared across groups if they share one of their rarest shingles. Sets similar enough always do, while
-   texts that only share a passage known to many do not.
+   into groups. After these rounds most bands hold one group. Only nodes of different groups in the
+   same band are still compared with each other, so no link between groups is missed.
 3. A candidate counts as a link when the similarity of the full shingle sets reaches the threshold.
    Set sizes and signatures drop hopeless candidates before texts are fetched.
 4. Union-find over the links gives the groups, and each group's smallest id names it.
@@ -23,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh3_128_digest
 
 from lendwise.llm.components import connect
@@ -34,11 +33,11 @@ from lendwise.workspace import Workspace
 BANDS, ROWS = 32, 4
 SIMILAR_PERCENT = 75
 #: Signature places, of 128, that must agree. A pair at the threshold agrees at 96 on average and at
-#: fewer than this once in many millions.
-LEAST_AGREEING = 69
-HEAD_ROUNDS = 2
+#: fewer than this once in 63,000 cases.
+LEAST_AGREEING = 75
+HEAD_ROUNDS = 3
 
-_SIGNED = "struct<node:binary,n_shingles:bigint,signature:binary,bands:array<bigint>>"
+_SIGNED = "struct<node:binary,n_shingles:bigint,signature:array<bigint>,bands:array<bigint>>"
 
 
 def _sign_batch(texts: pa.Array) -> pa.Array:
@@ -54,18 +53,30 @@ def _sign_batch(texts: pa.Array) -> pa.Array:
         signed = super_min_hash([sets[i] for i in filled[at:end]], BANDS * ROWS)
         for i, row, hashes in zip(filled[at:end], signed, hash_bands(signed, ROWS).view(np.int64)):
             nodes[i] = xxh3_128_digest(sets[i].tobytes())
-            signatures[i] = row.astype(np.uint8).tobytes()
+            signatures[i] = row.astype(np.uint8).view(np.int64)
             bands[i] = hashes
         at = end
     return pa.StructArray.from_arrays(
         [pa.array(nodes, pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
-         pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+         pa.array(signatures, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
         names=["node", "n_shingles", "signature", "bands"])
 
 
-def _agreeing(one: pa.Array, other: pa.Array) -> pa.Array:
-    one, other = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (one, other))
-    return pa.array((one == other).sum(axis=1) if len(one) else [], pa.int64())
+def _agreeing(one: str, other: str) -> Column:
+    """Places at which two signatures agree, of which eight share a long, a byte each."""
+    differ = F.lit(0)
+    for i in range(BANDS * ROWS // 8):
+        bits = F.col(one)[i].bitwiseXOR(F.col(other)[i])
+        for step in (4, 2, 1):  # the lowest bit of a byte becomes 1 if any of its bits is
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, step))
+        differ += F.bit_count(bits.bitwiseAND(F.lit(0x0101010101010101)))
+    return BANDS * ROWS - differ
+
+
+def _likely(n_one: str, n_other: str, one: str, other: str) -> Column:
+    """Whether the sizes and signatures of two sets allow for a similarity at the threshold."""
+    near_size = 100 * F.least(n_one, n_other) >= SIMILAR_PERCENT * F.greatest(n_one, n_other)
+    return near_size & (_agreeing(one, other) >= LEAST_AGREEING)
 
 
 def _similar(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -86,9 +97,8 @@ def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, work: Workspa
     for end in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"),
                                         F.col("signature").alias(f"signature_{end}")), end)
-    near_size = 100 * F.least("n_a", "n_b") >= SIMILAR_PERCENT * F.greatest("n_a", "n_b")
-    likely = F.arrow_udf(_agreeing, "bigint")("signature_a", "signature_b") >= LEAST_AGREEING
-    pairs = work.materialize(pairs.filter(near_size).filter(likely).select("a", "b"), f"{name}-candidates")
+    likely = _likely("n_a", "n_b", "signature_a", "signature_b")
+    pairs = work.materialize(pairs.filter(likely).select("a", "b"), f"{name}-candidates")
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
     same = F.arrow_udf(_similar, "boolean")("text_a", "text_b")
@@ -113,30 +123,13 @@ def _pair(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def _shingle_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([s.view(np.int64) for s in shingle_sets(texts)], pa.list_(pa.int64()))
-
-
-def _share_rare_shingle(nodes: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs of ``nodes`` (``node``, ``group``) of different groups whose sets can be similar enough.
-
-    With shingles in any common order, two such sets share one of the first n - 0.75 n + 1 of each. Here
-    the rarest come first.
-    """
-    shingles = F.arrow_udf(_shingle_batch, "array<bigint>")("text")
-    held = work.materialize(nodes.join(texts, "node").select("node", "group", shingles.alias("shingles"))
-                            .select("node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")),
-                            "open-shingles")
-    counts = held.groupBy("shingle").agg(F.count("*").alias("count")).filter("count > 1")
-    counted = held.join(counts, "shingle", "left").withColumn("count", F.coalesce("count", F.lit(1)))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
-    first = F.col("n") - F.ceil(F.col("n") * SIMILAR_PERCENT / 100) + 1
-    rare = work.materialize(counted.withColumn("place", place).filter((F.col("place") <= first) & (F.col("count") > 1))
-                            .select("node", "group", "n", "shingle"), "rare-shingles")
-    other = rare.select("shingle", F.col("node").alias("other"), F.col("group").alias("other_group"), F.col("n").alias("m"))
-    near_size = 100 * F.least("n", "m") >= SIMILAR_PERCENT * F.greatest("n", "m")
-    return (rare.join(other, "shingle").filter((F.col("node") < F.col("other")) & (F.col("group") != F.col("other_group")) & near_size)
-            .select(*_pair("node", "other")))
+def _pairs_across_groups(held: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
+    """Likely pairs of different groups in the same band; the join itself drops all others."""
+    open_bands = work.materialize(held.join(nodes.select("node", "n_shingles", "signature"), "node"), "open-bands")
+    other = open_bands.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "group", "n_shingles", "signature")])
+    across = ((open_bands["band"] == other["band"]) & (F.col("node") < F.col("other_node")) & (F.col("group") != F.col("other_group"))
+              & _likely("n_shingles", "other_n_shingles", "signature", "other_signature"))
+    return open_bands.join(other, across).select(*_pair("node", "other_node"))
 
 
 def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
@@ -166,8 +159,7 @@ def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
         if turn < HEAD_ROUNDS:
             pairs = held.join(heads, "band").filter("group <> head_group").select(*_pair("node", "head"))
         else:
-            open_nodes = held.join(heads.select("band"), "band").select("node", "group").distinct()
-            pairs = _share_rare_shingle(open_nodes, texts, work)
+            pairs = _pairs_across_groups(held.join(heads.select("band"), "band"), nodes, work)
         found = _confirm(pairs.distinct(), nodes, texts, work, f"links-{turn}")
         links = found if links is None else links.unionByName(found)
         groups = connect(links, work, f"round-{turn}")
