@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,9 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray,
     """
     mark = _encode(tokenizer, ["\n"])[0][0]
     lines = [" " + "\n ".join(pieces[i:i + 500]) + "\n" for i in range(0, len(pieces), 500)]
-    ids = np.fromiter((i for line in _encode(tokenizer, lines) for i in line), np.uint32)
+    # A few lines at a time, since the tokenizer's results take far more memory than the ids.
+    ids = np.concatenate([np.fromiter(chain.from_iterable(_encode(tokenizer, lines[i:i + 20])), np.uint32)
+                          for i in range(0, len(lines), 20)])
     ends = np.flatnonzero(ids == mark)
     return ids[ids != mark], np.diff(ends, prepend=-1) - 1
 
@@ -52,7 +55,7 @@ def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> tuple[np.ndarray,
 class PieceTable:
     """Ids of the pieces met lately. It lives as long as the worker and is started anew when full."""
 
-    def __init__(self, tokenizer: Tokenizer, most: int = 1_000_000):
+    def __init__(self, tokenizer: Tokenizer, most: int = 500_000):
         self.tokenizer, self.most = tokenizer, most
         self.pieces = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.large_list(pa.uint32()))
