@@ -114,7 +114,6 @@ def test_value_just_below_the_bounds_is_counted(spark):
 
 def test_csv_keeps_control_characters(spark):
     work = Workspace(spark, name="csv-test")
-    rows = [("\u0000",), ("",), (None,), ("a\u0000b",), ("null",)]
-    write_csv(spark.createDataFrame(rows, "t string"), work.path("csv"))
-    back = read_csv(spark, work.path("csv"), spark.createDataFrame(rows, "t string").schema)
-    assert sorted(back.collect(), key=str) == sorted(spark.createDataFrame(rows, "t string").collect(), key=str)
+    rows = spark.createDataFrame(list(enumerate(["\u0000", "", None, "a\u0000b", "null"])), "i int, t string")
+    write_csv(rows, work.path("csv"))
+    assert sorted(read_csv(spark, work.path("csv"), rows.schema).collect()) == rows.collect()

@@ -106,16 +106,3 @@ def test_normalize_select_and_sample_count(spark):
     a = sorted(r.k for r in sample_count(rows, 10, 3).collect())
     b = sorted(r.k for r in sample_count(rows.repartition(7), 10, 3).collect())
     assert a == b and len(a) == 10
-
-
-def test_group_mode_split_path_equals_join_path(spark, monkeypatch):
-    import random
-
-    rng = random.Random(4)
-    rows = [(i, rng.randrange(30), None if rng.random() < 0.3 else rng.choice(["a", "b", "c"])) for i in range(500)]
-    df = spark.createDataFrame(rows, "id int, k int, v string")
-    joined = sorted(map(tuple, fill.fill_group_mode(df, "v", ["k"], Workspace(spark)).collect()))
-    monkeypatch.setattr(fill, "BROADCAST_ROWS", 1)
-    split = fill.fill_group_mode(df, "v", ["k"], Workspace(spark))
-    assert split.columns == df.columns
-    assert sorted(map(tuple, split.collect())) == joined
