@@ -105,6 +105,27 @@ def loan_stream_capture(spark: SparkSession, directory: str) -> DataFrame:
                          F.lit(appended.count()).cast("long").alias("loans_appended"))
 
 
+def loan_feed_quarantine(spark: SparkSession, directory: str, name: str = "loan_feed_files") -> DataFrame:
+    """Feed messages that yield no loan, with the reason, kept in a table so that senders can correct them.
+
+    The feed arrives as numbered files that may repeat messages; a message counts in its first file, and a
+    partition ends at its first marker by file and offset.
+    """
+    ws = Workspace(spark, name="quarantine")
+    feed = spark.readStream.schema(read_table(spark, directory, name).schema).parquet(
+        f"{directory.rstrip('/')}/{name}*.parquet")
+    (feed.writeStream.format("parquet").option("path", ws.path("received"))
+     .option("checkpointLocation", ws.path("checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    place = F.struct("file_no", "kafka_offset")
+    message = ["kafka_partition", "kafka_offset"]
+    received = (spark.read.parquet(ws.path("received")).groupBy(*message)
+                .agg(F.min(F.struct("file_no", "msg_value")).alias("first")).select(*message, "first.*"))
+    parsed = decode.parse_payload(received).withColumn("reason", decode.rejection_reason())
+    ends = parsed.where("is_marker").groupBy("kafka_partition").agg(F.min(place).alias("end"))
+    # one row per feed partition: bounded by the topic layout
+    before = parsed.join(F.broadcast(ends), "kafka_partition", "left").where(
+        ~F.col("is_marker") & (F.col("end").isNull() | (place < F.col("end"))))
+    return ws.materialize(before.where("reason IS NOT NULL").select(*message, "file_no", "msg_value", "reason"), "quarantine")
 
 
 # DuckDB statements of what each job returns. Bare NaN is not JSON, so it is

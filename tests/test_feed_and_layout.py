@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lendwise.jobs import batch
+from lendwise.jobs import batch, streams
 from lendwise.operators.encode import collect_levels, decode_one_hot, fit_levels, one_hot
 from lendwise.operators.stats import binned_counts
 from lendwise.plans import serving
@@ -64,7 +64,7 @@ MESSAGES = [
     ('{"Loan Id": 1, "Emp Title": NaN, "Int Rate": NaN}', True), ('  {"Loan Id": 2}\n', True),
     ("", False), ("   ", False), ('{"Loan Id": 3} tail', False), ('{"Loan Id": 4}{"Loan Id": 5}', False),
     ('{"Loan Id": 6}, {"Loan Id": 7}', False), ("{'Loan Id': 8}", False), ('[{"Loan Id": 9}]', False), ("17", False),
-    ('{"Loan Id": 10', False), (None, False), ("null", False),
+    ('{"Loan Id": 10', False), (None, False), ("null", False), ('{"Loan Id": 11}] tail', False), ('{"Loan Id": 12}, {}', False),
 ]
 
 
@@ -117,3 +117,17 @@ def test_csv_keeps_control_characters(spark):
     rows = spark.createDataFrame(list(enumerate(["\u0000", "", None, "a\u0000b", "null"])), "i int, t string")
     write_csv(rows, work.path("csv"))
     assert sorted(read_csv(spark, work.path("csv"), rows.schema).collect()) == rows.collect()
+
+
+def test_quarantine_of_a_feed_in_files(spark):
+    # Made-up feed: two files that overlap, one partition that goes on after its end marker.
+    rows = [(1, 0, 0, '{"Loan Id": 1}'), (1, 0, 1, "{'Loan Id': 2}"), (1, 0, 2, "[1]"), (2, 0, 2, "[1]"), (2, 0, 3, '{"Loan Id": null}'),
+            (2, 0, 4, '{"Loan Id": 1.5}'), (2, 0, 5, ""), (2, 0, 6, "NaN"), (2, 0, 7, '"EOF"'), (2, 0, 8, "after the end"),
+            (1, 1, 0, '{"Loan Id": 3} x'), (1, 1, 1, '{"Loan Id": "4"}'), (1, 1, 2, "7"), (1, 1, 3, '{"Emp Title": NaN}')]
+    work = Workspace(spark, name="quarantine-test")
+    table = spark.createDataFrame(rows, "file_no long, kafka_partition long, kafka_offset long, msg_value string")
+    table.repartition(2).write.parquet(work.path("loan_feed_files.parquet"))
+    found = {(r.kafka_partition, r.kafka_offset): (r.file_no, r.reason) for r in streams.loan_feed_quarantine(spark, work.path()).collect()}
+    assert found == {(0, 1): (1, "invalid_json"), (0, 2): (1, "not_an_object"), (0, 3): (2, "no_loan_id"), (0, 4): (2, "no_loan_id"),
+                     (0, 5): (2, "invalid_json"), (0, 6): (2, "not_an_object"), (1, 0): (1, "invalid_json"),
+                     (1, 2): (1, "not_an_object"), (1, 3): (1, "no_loan_id")}
