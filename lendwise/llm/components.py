@@ -37,8 +37,9 @@ def connect(links: DataFrame, work: Workspace, name: str) -> DataFrame:
 
     ``links`` has two columns ``a`` and ``b`` of the same type. Union-find shrinks each partition's
     links to stars. Then rounds follow in which every node joins the least by hash of itself and its
-    neighbours, and links are kept between the nodes joined. A round removes a constant share of the nodes on average, also
-    in long chains, and each is written, so a lost executor repeats one round at most.
+    neighbours, and links are kept between the nodes joined. A round removes a constant share of the
+    nodes on average, also in long chains, and each is written, so a lost executor repeats one round
+    at most.
     """
     kind = links.schema["a"].dataType.simpleString()
     links = work.materialize(links.select("a", "b").filter("a <> b").mapInArrow(_union_find, f"a {kind}, b {kind}"),
