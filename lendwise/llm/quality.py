@@ -2,8 +2,9 @@
 
 Every document is measured once. Mergeable quantile sketches (KLL) of the measures are kept per
 (language, source); thin groups use the merged sketch of their language, then that of all
-documents. A document is rejected when a measure lies outside its group's fence, which is the
-quartile plus or minus three times the distance between the quartiles. Documents that fail two
+documents. A document is rejected when a measure lies outside its group's fence. The fence lies
+beyond the quartile by three times the distance between the quartiles, or by ten times the distance
+from the quartile to the outer tenth if that is more. Documents that fail two
 basic rules (fewer than 20 words, or over 30% of words in repeated 8-word windows) are rejected
 outright and do not enter the sketches.
 
@@ -20,14 +21,15 @@ from lendwise.llm.words import WHITE_SPACE, count_code_points, count_repeated_wo
 from lendwise.sources.files import read_table
 from lendwise.workspace import Workspace
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_echoes")
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_WORDS, REPEAT_WINDOW, MAX_REPEAT_PERCENT = 20, 8, 30
 
-#: Least distance between a quartile and its fence, so that a group of near-equal values rejects
-#: no ordinary document.
-MARGINS = {"symbols_per_word": 0.25, "capital_share": 0.15, "dup_line_share": 0.5, "word_length": 2.5}
+#: Distance between a quartile and its fence where a group's values are equal up to the outer tenth, as with
+#: symbols that most documents lack: such a group does not tell how far ordinary documents spread.
+MARGINS = {"symbols_per_word": 0.25, "capital_share": 0.15, "dup_line_share": 0.5, "word_length": 2.5, "echo_share": 0.2}
+QUARTILE_REACH, OUTER_REACH, OUTER = 3, 10, 0.1
 #: Measures that can also be too low.
 TWO_SIDED = ("word_length",)
 
@@ -35,14 +37,16 @@ TWO_SIDED = ("word_length",)
 def _count(text: bytes | None) -> tuple[int, ...]:
     text = text or b""
     words = text.split()
+    numbers = number_words(words)
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (len(words),
             count_code_points(text.translate(None, WHITE_SPACE)),
             len(text) - len(text.translate(None, SYMBOLS)),
             len(lines) - len(set(lines)),
-            count_repeated_words(number_words(words), REPEAT_WINDOW),
+            count_repeated_words(numbers, REPEAT_WINDOW),
             len(lines),
-            len(text) - len(text.translate(None, CAPITALS)))
+            len(text) - len(text.translate(None, CAPITALS)),
+            int((numbers[1:] == numbers[:-1]).sum()))
 
 
 def _count_batch(texts: pa.Array) -> pa.Array:
@@ -62,13 +66,18 @@ def _measures() -> dict[str, Column]:
     return {"symbols_per_word": F.col("counts.n_symbols") / words,
             "capital_share": F.col("counts.n_capitals") / F.greatest(F.col("counts.word_chars"), F.lit(1)),
             "dup_line_share": F.col("counts.n_dup_lines") / F.greatest(F.col("counts.n_lines"), F.lit(1)),
-            "word_length": F.col("counts.word_chars") / words}
+            "word_length": F.col("counts.word_chars") / words,
+            "echo_share": F.col("counts.n_echoes") / words}
 
 
 def _fences(sketch: str, measure: str) -> tuple[Column, Column]:
-    low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-    reach = F.greatest(3 * (high - low), F.lit(MARGINS[measure]))
-    return (low - reach if measure in TWO_SIDED else F.lit(float("-inf"))), high + reach
+    lowest, low, high, highest = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (OUTER, 0.25, 0.75, 1 - OUTER))
+
+    def reach(tail: Column) -> Column:
+        spread = F.greatest(QUARTILE_REACH * (high - low), OUTER_REACH * tail)
+        return F.when(spread > 0, spread).otherwise(F.lit(MARGINS[measure]))
+
+    return (low - reach(low - lowest) if measure in TWO_SIDED else F.lit(float("-inf"))), high + reach(highest - high)
 
 
 def fit_fences(judged: DataFrame, work: Workspace, min_documents: int = 100) -> DataFrame:
