@@ -57,6 +57,20 @@ def test_declared_articles():
     assert main_text.read_blocks("") == (False, [])
 
 
+def test_layout_around_an_article_does_not_drop_it():
+    article, rest = "<article><h1>Title</h1><p>The whole story.</p></article>", "<p>elsewhere</p>"
+    for label in ("content-sidebar-wrap", "no-sidebar", "has-banner", "wide sidebar", "banner"):
+        for element in ("div", "section"):
+            page = f'<body><{element} class="{label}">{article}</{element}>{rest}</body>'
+            assert main_text.read_blocks(page) == (True, ["Title", "The whole story."])
+    assert main_text.read_blocks(f"<form>{article}</form>{rest}") == (True, ["Title", "The whole story."])
+    teaser = '<div class="related"><article>teaser</article></div>'
+    assert main_text.read_blocks(article + teaser) == (True, ["Title", "The whole story."])
+    assert main_text.read_blocks(f'<div id="sidebar">{article}</div>{teaser}') == (True, ["Title", "The whole story."])
+    assert main_text.read_blocks(f'<div class="banner"><main>{article}</main></div>{article}') == (True, ["Title", "The whole story."])
+    assert main_text.read_blocks('<div>text</div><div class="site-footer">foot</div>') == (False, ["text"])
+
+
 def test_boilerplate_is_what_other_pages_repeat(spark):
     head, foot = "home news sport weather contact us", "all rights reserved by the owner of this host"
     rows = [(i, f"http://h.example/{i}", f"<div>{head}</div><div>story{i} tells{i} what{i} happened{i}</div><div>{foot}</div>") for i in range(6)]
