@@ -82,6 +82,17 @@ def test_boilerplate_is_what_other_pages_repeat(spark):
     assert main_text.extract_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_shared_passages_stay_whatever_the_size_of_the_groups(spark, monkeypatch):
+    menu, phrase = "<ul><li>home</li><li>news</li><li>sport and weather</li></ul>", "at the end of the day it was"
+    story = [f"paragraph {i} of a long story that two pages tell in nearly the same words" for i in range(4)]
+    bodies = [[f"name{i} said {phrase} fine{i}"] for i in range(10)] + [[*story, "first ending"], [*story, "another ending"]]
+    rows = [(i, f"http://h.example/{i}", menu + "".join(f"<p>{p}</p>" for p in body)) for i, body in enumerate(bodies)]
+    for size in (main_text.GROUP_BYTES, 200):
+        monkeypatch.setattr(main_text, "GROUP_BYTES", size)
+        found = {r.page_id: r.text for r in main_text.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+        assert found == {i: "\n\n".join(body) for i, body in enumerate(bodies)}
+
+
 def test_every_known_notice_names_its_subject(spark):
     assert licenses.known_notices(spark).filter(~licenses.names_subject(F.col("paragraph"))).count() == 0
 
