@@ -3,11 +3,13 @@
 Every window of a document that is as long as a benchmark item gets a SimHash of its words. Items of that
 length are found through the fingerprint's blocks: with one block more than the radius has bits, two
 fingerprints within the radius agree in at least one whole block, so none is missed. A candidate counts
-when the weighted Jaccard similarity of its 5-word shingles and the item's reaches 0.75; a shingle
-weighs one over the number of items that hold it, so phrases common to many items count little.
+when the Jaccard similarity of its 5-word shingles and the item's reaches 0.75, plain or weighted. A
+shingle weighs one over the number of items that hold it, so phrases common to many items count little;
+one that no item holds weighs as much as the item's own do on average. A text shorter than an item is
+compared with it as one window.
 
-A window whose shingles of any items weigh less than that similarity asks of an item of its length
-cannot match, and is not fingerprinted.
+A window whose shingles of any items are fewer, and weigh less, than that similarity asks of an item of
+its length cannot match, and is not fingerprinted.
 
 Defined cases: a NULL or empty text holds nothing; an item without words is never found; repeated items
 are all reported; repeated rows are reported alike; an empty table on either side gives no matches.
@@ -82,7 +84,10 @@ class Benchmark:
         self.known = np.zeros(1 << 22, bool)
         self.known[self._slot(self.shingles)] = True
         for items in self.lengths:
-            items.least_weight = LEAST_SIMILARITY * min(self.weigh(s, 0.0).sum() for s in items.shingles) - 1e-9
+            weights = [self.weigh(s, 0.0) for s in items.shingles]
+            items.mean_weights = [float(w.mean()) for w in weights]
+            items.least_weight = LEAST_SIMILARITY * min(w.sum() for w in weights) - 1e-9
+            items.least_count = LEAST_SIMILARITY * min(map(len, weights))
 
     def _slot(self, shingles: np.ndarray) -> np.ndarray:
         return shingles & np.uint64(len(self.known) - 1)
@@ -96,8 +101,10 @@ class Benchmark:
             weights[maybe] = np.where(self.shingles[at] == shingles[maybe], self.weights[at], unknown)
         return weights
 
-    def similarity(self, one: np.ndarray, other: np.ndarray) -> float:
-        return self.weigh(np.intersect1d(one, other, assume_unique=True), 1.0).sum() / self.weigh(np.union1d(one, other), 1.0).sum()
+    def similarity(self, window: np.ndarray, item: np.ndarray, unknown: float) -> float:
+        """The larger of the plain and the weighted similarity; ``unknown`` is the weight of shingles that no item holds."""
+        common, every = np.intersect1d(window, item, assume_unique=True), np.union1d(window, item)
+        return float(max(len(common) / len(every), self.weigh(common, unknown).sum() / self.weigh(every, unknown).sum()))
 
     def search(self, words: np.ndarray) -> list[tuple]:
         """Best place of each item that a text holds: (item, first word, words, similarity)."""
@@ -107,21 +114,24 @@ class Benchmark:
             if not weights.any():
                 continue
             before = np.concatenate([[0], np.cumsum(weights)])
+            known = np.concatenate([[0], np.cumsum(weights > 0)])
             for items in self.lengths:
-                if min(WORDS_PER_SHINGLE, items.length) != size or len(words) < items.length:
+                if min(WORDS_PER_SHINGLE, items.length) != size:
                     continue
-                run = items.length - size + 1
-                starts = np.flatnonzero(before[run:] - before[:-run] >= items.least_weight)
+                run = min(items.length, len(words)) - size + 1
+                starts = np.flatnonzero((before[run:] - before[:-run] >= items.least_weight)
+                                        | (known[run:] - known[:-run] >= items.least_count))
                 for at in range(0, len(starts), 4096):
                     self._match(words, items, starts[at:at + 4096], best)
         return sorted(best.values())
 
     def _match(self, words: np.ndarray, items: ItemsOfLength, starts: np.ndarray, best: dict[int, tuple]) -> None:
-        windows = words[starts[:, None] + np.arange(items.length)]
+        length = min(items.length, len(words))
+        windows = words[starts[:, None] + np.arange(length)]
         for place, item in items.near(sim_hash(windows)):
-            alike = float(self.similarity(np.unique(hash_shingles(windows[place])), items.shingles[item]))
+            alike = self.similarity(np.unique(hash_shingles(windows[place])), items.shingles[item], items.mean_weights[item])
             if alike >= LEAST_SIMILARITY and alike > best.get(items.ids[item], (0, 0, 0, 0.0))[3]:
-                best[items.ids[item]] = (items.ids[item], int(starts[place]), items.length, alike)
+                best[items.ids[item]] = (items.ids[item], int(starts[place]), length, alike)
 
 
 def _search(texts: Column, benchmark: Broadcast) -> Column:
