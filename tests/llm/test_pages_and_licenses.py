@@ -106,7 +106,9 @@ def test_licence_families(spark):
               "Text is available under the Creative Commons Attribution-ShareAlike License.": "CC",
               "All code here is licensed under the GNU General Public License, version 3.": "GPL",
               "Redistribution and use in source and binary forms, with or without modification, are permitted.": "BSD",
-              "Subject to the terms of the Mozilla Public License, v. 2.0.": "MPL"}
+              "Subject to the terms of the Mozilla Public License, v. 2.0.": "MPL",
+              "Text available under CC-BY-SA 4.0.": "CC",
+              "Available under MIT.": "MIT"}
     texts = ["\n".join(ordinary[i:i + 3]) for i in range(0, len(ordinary), 3)] + [f"An ordinary line.\n{n}\n\nMore." for n in wanted]
     rows = [*enumerate(texts), (1000, None), (1001, ""), (1002, "\n\n")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id").collect()
