@@ -45,17 +45,18 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.ui
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct ids by frequency, control bytes and rank bytes of ``ids``."""
-    distinct, place, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
-    rank[order] = np.arange(len(order), dtype="<u4")
-    ranks = rank[place]
+    counts = np.bincount(ids)
+    distinct = np.flatnonzero(counts)
+    distinct = distinct[np.argsort(-counts[distinct], kind="stable")]
+    rank = np.empty(len(counts), "<u4")
+    rank[distinct] = np.arange(len(distinct), dtype="<u4")
+    ranks = rank[ids]
     lengths = 1 + (ranks >= 1 << 8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[:len(ids)] = lengths - 1
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
-    return distinct[order].astype("<u4"), control, data
+    return distinct.astype("<u4"), control, data
 
 
 def unpack_ids(distinct: np.ndarray, control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
@@ -96,7 +97,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
     documents = total = 0
     with write_whole(uri) as out:
         for group in chain([first], groups):
-            ids, sizes = encode_texts(group.column(1), tokenizer)
+            ids, sizes = encode_texts(group.column(1), tokenizer, plain=False)
             ids = np.insert(ids, np.cumsum(sizes), end_id)
             for part in _pack_block(group.column(0), sizes + 1, ids):
                 out.write(part)
