@@ -38,6 +38,8 @@ from lendwise.workspace import Workspace
 PIECE_FILE = "piece_bpe_32k.model"
 #: A tokens of a document that are merged one after the other.
 STRETCH = 256
+#: Text encoded and merged at once.
+BLOCK_BYTES = 4 << 20
 
 
 def piece_model_path(folder: str | None = None) -> str:
@@ -70,7 +72,7 @@ class SentenceCoder:
 
 @lru_cache(maxsize=1)
 def sentence_table(path: str) -> PieceTable:
-    return PieceTable(SentenceCoder(path))
+    return PieceTable(SentenceCoder(path), 500_000)
 
 
 @lru_cache(maxsize=1)
@@ -98,7 +100,7 @@ def link_tokens(ends_a: np.ndarray, ends_b: np.ndarray, counts: np.ndarray) -> t
     a, b = start, np.searchsorted(ends_b, np.append(0, ends_a)[start], "right")
     room = (stop - start) + np.searchsorted(ends_b, ends_a[stop - 1]) - b
     place = np.cumsum(room) - room
-    links_a, links_b = np.full(room.sum(), -1), np.empty(room.sum(), np.int64)
+    links_a, links_b = np.full(room.sum(), -1, np.int32), np.empty(room.sum(), np.int32)
     cuts = np.zeros(room.sum(), bool)
     while len(a):
         end_a, end_b = ends_a[a], ends_b[b]
@@ -121,7 +123,7 @@ def _align(a: np.ndarray, b: np.ndarray, counts: np.ndarray, paths: tuple[str, s
 
 def _write_blocks(batches: Iterator[pa.RecordBatch], folder: str, paths: tuple[str, str]) -> Iterator[pa.RecordBatch]:
     """Encode and store blocks of texts; returns their pairs of linked ids, and a row without a pair for each block."""
-    for group in group_batches(batches, column=1):
+    for group in group_batches(batches, 1, BLOCK_BYTES):
         texts = SplitTexts(group.column(1))
         (a, n_a), (b, n_b) = texts.encode(piece_table(paths[0]), spaced=True), texts.encode(sentence_table(paths[1]))
         spelt = []
@@ -147,7 +149,7 @@ def _write_blocks(batches: Iterator[pa.RecordBatch], folder: str, paths: tuple[s
 
 
 def write_alignments(docs: DataFrame, key: str, folder: str, paths: tuple[str, str], work: Workspace) -> DataFrame:
-    """Encode ``text`` of all rows with both tokenizers into files under ``folder``, about 16 MB of text each.
+    """Encode ``text`` of all rows with both tokenizers into files under ``folder``, about 4 MB of text each.
 
     Returns the pairs of linked ids of every block: ``block``, ``number``, ``a``, ``b`` and their ``links``.
     """
