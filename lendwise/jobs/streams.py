@@ -76,9 +76,7 @@ def _ingest(spark: SparkSession, directory: str, capture: bool) -> tuple[Workspa
     ws = Workspace(spark, name="ingest")
     serving_dir = ws.path("serving")
     serving.bootstrap(spark, read_loans(spark, directory), serving_dir, ws)
-    clean = spark.read.parquet(f"{serving.stage_path(serving_dir)}/clean")
-    stats = fit_fill_statistics(clean)
-    lookup = serving.read_lookup(spark, serving_dir)
+    stats, lookup = serving.read_fill_statistics(spark, serving_dir), serving.read_lookup(spark, serving_dir)
     paths = IngestPaths(serving_dir, ws.path("stream-state"), ws.path("capture") if capture else None)
     run_ingest(table_feed(spark, directory, FEED), stats, lookup, paths, ws.path("checkpoints", "ingest"))
     return ws, paths
