@@ -17,6 +17,7 @@ from lendwise.operators.encode import (
 from lendwise.operators.lookup import merge_lookup
 from lendwise.operators.relational import enrich_with_default, sample_rows, top_n
 from lendwise.plans import cleaning, serving, transform
+from lendwise.plans.model_matrix import save_model_matrix
 from lendwise.schema import ONE_HOT_SOURCES, RAW_COLUMNS, RAW_SCHEMA
 from lendwise.sources.files import read_csv, read_loans, read_table, write_csv
 from lendwise.workspace import Workspace
@@ -143,6 +144,12 @@ def serving_table_load(spark: SparkSession, directory: str) -> DataFrame:
     return serving.load_serving_table(spark, read_loans(spark, directory), ws.path("serving"), ws)
 
 
+def loan_model_matrix(spark: SparkSession, directory: str) -> DataFrame:
+    """Cleaned numbers, label codes and an array of category flags for each loan, saved with the flags' names."""
+    ws = Workspace(spark, name="model-matrix")
+    return save_model_matrix(spark, read_loans(spark, directory), ws.path("model"), ws)
+
+
 def serving_bootstrap(spark: SparkSession, directory: str) -> DataFrame:
     """Start-up: reuse a saved serving table and lookup, else rebuild them; run twice here
     to show the second start changes nothing."""

@@ -61,16 +61,17 @@ def conform_to_schema(df: DataFrame, schema) -> DataFrame:
     ])
 
 
+def normalize_name(name: str, hyphens: bool = False) -> str:
+    out = name.strip().lower().replace(" ", "_")
+    return out.replace("-", "_") if hyphens else out
+
+
 def normalize_column_names(df: DataFrame, hyphens: bool = False) -> DataFrame:
     """Lower-case names with blanks as '_' (and hyphens too, if asked): 'Loan Id' -> 'loan_id'.
 
     Raises if two columns would get the same name.
     """
-    def norm(name: str) -> str:
-        out = name.strip().lower().replace(" ", "_")
-        return out.replace("-", "_") if hyphens else out
-
-    names = [norm(c) for c in df.columns]
+    names = [normalize_name(c, hyphens) for c in df.columns]
     clashes = sorted({n for n in names if names.count(n) > 1})
     if clashes:
         raise ValueError(f"normalized column names collide: {clashes}")

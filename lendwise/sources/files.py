@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from lendwise.functions.text import nan_to_null
+from lendwise.operators.relational import normalize_name
 from lendwise.schema import RAW_SCHEMA
+from lendwise.workspace import locate
 
 
 def table_path(directory: str, name: str) -> str:
@@ -59,7 +64,7 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Read headed CSV written by ``write_csv`` with declared column types.
 
     Malformed records raise instead of being dropped or nulled. Writers leave a
@@ -85,13 +90,62 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
             .option("inferSchema", True).csv(path))
 
 
+def _list_files(spark: SparkSession, path: str) -> list:
+    """The data files at ``path``, a file or a folder with any folders in it."""
+    store, root = locate(spark, path)
+    found, files = store.listFiles(root, True), []
+    while found.hasNext():
+        file = found.next().getPath()
+        inner = file.toString()[len(store.makeQualified(root).toString()):]
+        if not any(part.startswith(("_", ".")) for part in inner.split("/")):
+            files.append(file)
+    return files
+
+
+def _read_heading(spark: SparkSession, file) -> tuple[str, ...]:
+    """The column names in a CSV file's first line, lower-cased with blanks as ``_``."""
+    java = spark.sparkContext._jvm.java.io
+    lines = java.BufferedReader(java.InputStreamReader(file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file), "UTF-8"))
+    try:
+        first = lines.readLine()
+    finally:
+        lines.close()
+    return tuple(normalize_name(name) for name in next(csv.reader([(first or "").removeprefix("\ufeff")]), []))
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
+    """Read headed CSV files, each by its own heading, as the columns of ``schema``.
+
+    Files may differ in the order of columns and in how names are written (``Loan Id`` or ``loan_id``). Only the
+    heading of each file is read beforehand. Columns that ``schema`` lacks are left out; one that a file lacks,
+    or has twice, is an error. Empty files give no rows.
+    """
+    with ThreadPoolExecutor(16) as pool:
+        files = _list_files(spark, path)
+        headings = list(pool.map(lambda file: _read_heading(spark, file), files))
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file, heading in zip(files, headings):
+        if heading:
+            alike.setdefault(heading, []).append(file.toString())
+    tables = [spark.createDataFrame([], schema)]
+    for heading, paths in alike.items():
+        wrong = [name for name in schema.fieldNames() if heading.count(name) != 1]
+        if wrong:
+            raise ValueError(f"columns missing or repeated in {paths[0]}: {wrong}")
+        known = {field.name: field.dataType for field in schema}
+        columns = T.StructType([T.StructField(name if name in known else f"{name}#{i}", known.get(name, T.StringType()))
+                                for i, name in enumerate(heading)])
+        tables.append(read_csv(spark, paths, columns).select(*schema.fieldNames()))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str,
                    schema: T.StructType | None = RAW_SCHEMA) -> DataFrame:
     """Convert a headed CSV extract to Parquet once; later jobs read the Parquet copy.
 
-    With ``schema`` the CSV is read with declared types (as written by
-    ``write_csv``); without it, types are inferred from the data.
+    With ``schema`` the columns are found by their headings and get its types; without it, types are inferred
+    from the data. Converting again replaces the table.
     """
-    df = read_csv(spark, csv_path, schema) if schema is not None else read_csv_inferred(spark, csv_path)
+    df = read_export(spark, csv_path, schema) if schema is not None else read_csv_inferred(spark, csv_path)
     write_parquet(df, parquet_path)
     return spark.read.parquet(parquet_path)

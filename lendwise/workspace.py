@@ -53,18 +53,18 @@ class Workspace:
         return self.spark.read.parquet(target)
 
 
-def _locate(spark: SparkSession, uri: str):
+def locate(spark: SparkSession, uri: str):
     """File system and path of ``uri``; a plain path is looked up on the default file system, as writers do."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
 def path_exists(spark: SparkSession, uri: str) -> bool:
-    store, path = _locate(spark, uri)
+    store, path = locate(spark, uri)
     return store.exists(path)
 
 
 def mark(spark: SparkSession, uri: str) -> None:
     """Write an empty file that says that what belongs to it is complete."""
-    store, path = _locate(spark, uri)
+    store, path = locate(spark, uri)
     store.create(path, True).close()

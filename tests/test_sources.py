@@ -6,12 +6,14 @@ import re
 import tempfile
 from html.parser import HTMLParser
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendwise.jobs import batch
 from lendwise.schema import RAW_SCHEMA
 from lendwise.sources.files import read_csv, read_table, write_csv
 from lendwise.sources.pages import extract_name_code
+from lendwise.workspace import Workspace
 from tests.conftest import rows_match
 
 
@@ -157,3 +159,23 @@ def test_workspace_lives_under_the_checkpoint_dir(spark):
     assert ws.root.startswith(root.rstrip("/") + "/lendwise-probe-")
     back = ws.materialize(spark.range(5), "five")
     assert back.count() == 5 and Workspace(spark).root != ws.root
+
+
+def test_exports_are_read_by_their_headings(spark):
+    from lendwise.sources.files import csv_to_parquet, read_export
+
+    work = Workspace(spark, name="export-test")
+    schema = "loan_id long, emp_title string, annual_inc double, pymnt_plan boolean"
+    # made-up loans with awkward text
+    rows = [(1, ' a, "b"\nc ', 0.1, True), (2, "", None, None), (3, None, 1e300, False), (3, "été", 2.0, True), (None, "x", 3.0, True)]
+    table = spark.createDataFrame(rows, schema)
+    titles = {"loan_id": "Loan Id", "emp_title": "Emp Title", "annual_inc": "Annual Inc", "pymnt_plan": " pymnt plan"}
+    for i, order in enumerate([table.columns, table.columns[::-1], ["pymnt_plan", "loan_id", "annual_inc", "emp_title"]]):
+        part = spark.createDataFrame(rows[2 * i:2 * i + 2], schema).select([F.col(c).alias(titles[c] if i else c) for c in order])
+        write_csv(part.withColumn("Extra, Note", F.lit(1)) if i == 2 else part, work.path("csv", str(i)))
+    for _ in range(2):  # loading again replaces the table
+        back = csv_to_parquet(spark, work.path("csv"), work.path("table"), table.schema)
+        assert back.schema == table.schema and sorted(back.collect(), key=str) == sorted(table.collect(), key=str)
+    write_csv(table.drop("emp_title"), work.path("csv", "9"))
+    with pytest.raises(ValueError, match="emp_title"):
+        read_export(spark, work.path("csv"), table.schema)
