@@ -32,22 +32,32 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(nodes, kind), pa.array(tops, kind)], ["a", "b"])
 
 
+#: Links that one task joins at once.
+TASK_LINKS = 500_000
+
+
 def connect(links: DataFrame, work: Workspace, name: str) -> DataFrame:
     """Group of every node that has a link: rows (``node``, ``group``), the group being one of its nodes.
 
     ``links`` has two columns ``a`` and ``b`` of the same type. Union-find shrinks each partition's
-    links to stars. Then rounds follow in which every node joins the least by hash of itself and its
-    neighbours, and links are kept between the nodes joined. A round removes a constant share of the
-    nodes on average, also in long chains, and each is written, so a lost executor repeats one round
-    at most.
+    links to stars. While they are too many for one task, rounds follow in which every node joins the
+    least by hash of itself and its neighbours, and links are kept between the nodes joined. A round
+    removes a constant share of the nodes on average, also in long chains. The last links are joined in
+    one task. Every round is written, so a lost executor repeats one round at most.
     """
     kind = links.schema["a"].dataType.simpleString()
     links = work.materialize(links.select("a", "b").filter("a <> b").mapInArrow(_union_find, f"a {kind}, b {kind}"),
                              f"{name}-links-0")
     steps = []
     order = lambda node: F.struct(F.xxhash64(node), F.col(node).alias("node"))
-    while not links.isEmpty():
+    while count := links.count():
         turn = len(steps) + 1
+        if count <= TASK_LINKS:
+            stars = work.materialize(links.coalesce(1).mapInArrow(_union_find, f"a {kind}, b {kind}"), f"{name}-stars")
+            centres = stars.select("b").distinct()
+            steps.append(stars.select(F.col("a").alias("node"), F.col("b").alias("group"))
+                         .unionByName(centres.select(F.col("b").alias("node"), F.col("b").alias("group"))))
+            break
         both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         step = (both.groupBy("a").agg(F.min(order("b")).alias("other"))
                 .select(F.col("a").alias("node"), F.least(F.col("other"), order("a"))["node"].alias("group")))

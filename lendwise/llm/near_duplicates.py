@@ -3,9 +3,10 @@
 1. Every text gets its shingle set, a SuperMinHash signature and the hashes of the signature's bands.
    Texts with equal sets form a class, which is one node from here on.
 2. Nodes that share a band are candidates. A band shared by very many nodes does not make all pairs:
-   in each round every node is compared with one head per band only, and confirmed links join nodes
-   into groups. After these rounds most bands hold one group. Only nodes of different groups in the
-   same band are still compared with each other, so no link between groups is missed.
+   in each round every node is compared with one head only, and confirmed links join nodes into groups.
+   The first heads are the nodes in the fullest bands, which are the originals of many copies. After these
+   rounds most bands hold one group. Only nodes of different groups in the same band are still compared
+   with each other, so no link between groups is missed.
 3. A candidate counts as a link when the similarity of the full shingle sets reaches the threshold.
    Set sizes and signatures drop hopeless candidates before texts are fetched.
 4. Union-find over the links gives the groups, and each group's smallest id names it.
@@ -92,44 +93,40 @@ def _similar(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, work: Workspace, name: str) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    for end in ("a", "b"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"),
-                                        F.col("signature").alias(f"signature_{end}")), end)
-    likely = _likely("n_a", "n_b", "signature_a", "signature_b")
-    pairs = work.materialize(pairs.filter(likely).select("a", "b"), f"{name}-candidates")
-    for end in ("a", "b"):
+def _confirm(pairs: DataFrame, texts: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """Links between the groups ``a`` and ``b`` of those pairs (``one``, ``other``) whose full shingle sets are similar enough."""
+    pairs = work.materialize(pairs, f"{name}-candidates")
+    for end in ("one", "other"):
         pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
-    same = F.arrow_udf(_similar, "boolean")("text_a", "text_b")
-    return work.materialize(pairs.filter(same).select("a", "b"), name)
-
-
-def _grouped(buckets: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """``buckets`` with the current ``group`` of each node."""
-    if groups is None:
-        return buckets.withColumn("group", F.col("node"))
-    return buckets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-
+    return work.materialize(pairs.filter(F.arrow_udf(_similar, "boolean")("text_one", "text_other")).select("a", "b"), name)
 
-def _open_bands(buckets: DataFrame, turn: int) -> DataFrame:
-    """Bands that hold more than one group, with a head drawn by hash."""
-    drawn = F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "group"))
-    return (buckets.groupBy("band").agg(drawn.alias("head"), F.min("group").alias("low"), F.max("group").alias("high"))
-            .filter("low <> high").select("band", F.col("head.node").alias("head"), F.col("head.group").alias("head_group")))
 
+def _pairs_with_heads(held: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """Each node with the head of one of its bands that hold more than one group, if they may be similar.
 
-def _pair(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+    Heads come first by the rows in all their bands, later by a hash.
+    """
+    rank = F.struct(-F.col("crowd") if turn == 0 else F.xxhash64("node", F.lit(turn)), "node", "group")
+    heads = (held.groupBy("band").agg(F.min(rank).alias("head"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .filter("low <> high").select("band", "head"))
+    met = held.join(heads, "band").filter("group <> head.group")
+    pairs = met.groupBy("node").agg(F.first("group").alias("a"), F.min("head").alias("head")).select(
+        F.col("node").alias("one"), "a", F.col("head.node").alias("other"), F.col("head.group").alias("b"))
+    for end in ("one", "other"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("n_shingles").alias(f"n_{end}"),
+                                        F.col("signature").alias(f"signature_{end}")), end)
+    return pairs.filter(_likely("n_one", "n_other", "signature_one", "signature_other")).select("one", "other", "a", "b")
 
 
 def _pairs_across_groups(held: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
     """Likely pairs of different groups in the same band; the join itself drops all others."""
-    open_bands = work.materialize(held.join(nodes.select("node", "n_shingles", "signature"), "node"), "open-bands")
+    mixed = held.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("band")
+    open_bands = work.materialize(held.join(mixed, "band").join(nodes.select("node", "n_shingles", "signature"), "node"), "open-bands")
     other = open_bands.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "group", "n_shingles", "signature")])
     across = ((open_bands["band"] == other["band"]) & (F.col("node") < F.col("other_node")) & (F.col("group") != F.col("other_group"))
               & _likely("n_shingles", "other_n_shingles", "signature", "other_signature"))
-    return open_bands.join(other, across).select(*_pair("node", "other_node"))
+    return open_bands.join(other, across).select(
+        F.col("node").alias("one"), F.col("other_node").alias("other"), F.col("group").alias("a"), F.col("other_group").alias("b")).distinct()
 
 
 def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
@@ -144,25 +141,23 @@ def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
                               .select("key", "content", "s.*"), "signed")
     members = signed.filter("node is not null")
     nodes = work.materialize(members.groupBy("node").agg(
-        F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"),
-        F.first("bands").alias("bands")), "nodes")
+        F.min("key").alias("key"), F.min(F.struct("key", "content")).alias("example"), F.first("n_shingles").alias("n_shingles"),
+        F.first("signature").alias("signature"), F.first("bands").alias("bands")), "nodes")
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = work.materialize(banded.join(shared, "band"), "shared-bands")
-    texts = _texts_of(texts, nodes.join(buckets.select("node").distinct(), "node", "left_semi"), work)
+    groups = work.materialize(buckets.groupBy("node").agg(F.sum("n").alias("crowd")).withColumn("group", F.col("node")), "groups")
+    texts = _texts_of(texts, nodes.join(groups.select("node"), "node", "left_semi"), work)
 
-    links, groups = None, None
     for turn in range(HEAD_ROUNDS + 1):
-        held = _grouped(buckets, groups)
-        heads = _open_bands(held, turn)
-        if turn < HEAD_ROUNDS:
-            pairs = held.join(heads, "band").filter("group <> head_group").select(*_pair("node", "head"))
-        else:
-            pairs = _pairs_across_groups(held.join(heads.select("band"), "band"), nodes, work)
-        found = _confirm(pairs.distinct(), nodes, texts, work, f"links-{turn}")
-        links = found if links is None else links.unionByName(found)
-        groups = connect(links, work, f"round-{turn}")
+        held = buckets.select("node", "band").join(groups, "node")
+        pairs = _pairs_with_heads(held, nodes, turn) if turn < HEAD_ROUNDS else _pairs_across_groups(held, nodes, work)
+        # Groups carry over, so only the new links between them are joined.
+        joined = connect(_confirm(pairs, texts, work, f"links-{turn}"), work, f"round-{turn}")
+        joined = joined.select(F.col("node").alias("group"), F.col("group").alias("joined"))
+        groups = work.materialize(groups.join(joined, "group", "left").select(
+            "node", "crowd", F.coalesce("joined", "group").alias("group")), f"groups-{turn}")
 
     # A group's name is the smallest key of its members, of all classes that it joins.
     named = nodes.select("node", "key").join(groups, "node")
@@ -185,16 +180,11 @@ def keep_one_of_each(docs: DataFrame, key: str) -> DataFrame:
 
 
 def _texts_of(texts: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
-    """One text of each node, found by the node's smallest key."""
-    wanted = nodes.select(F.col("key").alias("wanted"), "node", "n_shingles")
-    found = texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted")))
-    # Rows that repeat a key may differ in text; the node tells which is meant.
-    node = F.arrow_udf(_node_batch, "binary")("text")
-    return work.materialize(found.filter(node == F.col("node")).select("node", "text").dropDuplicates(["node"]), "texts")
-
-
-def _node_batch(texts: pa.Array) -> pa.Array:
-    return pa.array([xxh3_128_digest(s.tobytes()) for s in shingle_sets(texts)], pa.binary())
+    """One text of each node, found by the key and content of one of its rows."""
+    wanted = nodes.select(F.col("example.key").alias("wanted"), F.col("example.content").alias("content"), "node")
+    found = texts.withColumn("_content", F.xxhash64("text")).join(
+        wanted, F.col("key").eqNullSafe(F.col("wanted")) & (F.col("_content") == F.col("content")))
+    return work.materialize(found.select("node", "text").dropDuplicates(["node"]), "texts")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
