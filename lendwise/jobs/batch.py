@@ -104,12 +104,13 @@ def label_encode_states(spark: SparkSession, directory: str) -> DataFrame:
     return out.select("loan_id", *[f"{c}_encoded" for c in cols])
 
 
-def label_encode_desc(spark: SparkSession, directory: str) -> DataFrame:
-    """Descending integer codes of state and purpose; the dictionaries are kept for new loans."""
-    ws = Workspace(spark)
+def label_encode_desc(spark: SparkSession, directory: str, codes_path: str | None = None) -> DataFrame:
+    """Descending integer codes of state and purpose; the dictionaries are kept at ``codes_path`` for new loans."""
+    codes_path = codes_path or Workspace(spark).path("label_codes_desc")
     df = read_loans(spark, directory).select("loan_id", "state", "purpose")
     cols = ["state", "purpose"]
-    codes = ws.materialize(fit_label_codes(df, cols, descending=True), "label_codes_desc")
+    fit_label_codes(df, cols, descending=True).write.mode("overwrite").parquet(codes_path)
+    codes = spark.read.parquet(codes_path)
     return apply_label_codes(df, codes, cols).select("loan_id", "state_encoded", "purpose_encoded")
 
 

@@ -40,7 +40,7 @@ def approx_missing_profile(spark: SparkSession, directory: str) -> DataFrame:
 def completeness_check(spark: SparkSession, directory: str) -> DataFrame:
     """Null fraction of every column, most incomplete first; logs how many columns still hold NULLs."""
     fractions, incomplete = profile.completeness(read_loans(spark, directory))
-    log.info("%d columns still hold NULLs", incomplete)
+    log.warning("%d columns still hold NULLs", incomplete)
     return fractions
 
 

@@ -30,9 +30,14 @@ def numeric_view(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*numeric_columns(df, columns))
 
 
-def _pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
+def _varies(column: str) -> Column:
+    """Whether a column has two different values; rounding can leave a constant one a small variance."""
+    return F.min(column) < F.max(column)
+
+
+def _pearson(sxy: Column, sxx: Column, syy: Column, varied: Column) -> Column:
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    return F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when(varied & (sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,10 +55,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     idx = F.sequence(F.lit(0), F.lit(n - 1))
     pairs = F.flatten(F.transform(idx, lambda i: F.transform(F.filter(idx, lambda j: j >= i), lambda j: F.struct(
         i.alias("i"), j.alias("j"), F.element_at(values, j + 1).alias("x"), F.element_at(values, i + 1).alias("y")))))
-    moments = num.select(F.explode(pairs).alias("e")).select("e.*").groupBy("i", "j").agg(
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    present_pairs = num.select(F.explode(pairs).alias("e")).select("e.*").where("x IS NOT NULL AND y IS NOT NULL")
+    moments = present_pairs.groupBy("i", "j").agg(
+        (_varies("x") & _varies("y")).alias("varied"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
     names = F.array(*[F.lit(c) for c in columns])
-    r = _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"))
+    r = _pearson(F.col("sxy"), F.col("sxx"), F.col("syy"), F.col("varied"))
     corr = F.when(F.col("i") == F.col("j"), F.when(r.isNotNull(), F.lit(1.0))).otherwise(r)
     a, b = F.element_at(names, F.col("i") + 1), F.element_at(names, F.col("j") + 1)
     both = F.array(F.struct(a.alias("column_a"), b.alias("column_b"), corr.alias("corr")),
@@ -142,7 +148,7 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 100) ->
     stats = values.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
         F.min("value").alias("lo"), F.max("value").alias("hi"))
-    stats = stats.where((F.col("n") >= 2) & (F.col("s") > 0)).withColumn(
+    stats = stats.where((F.col("lo") < F.col("hi")) & (F.col("s") > 0)).withColumn(
         "h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias(COUNT))
     grid_x = F.col("lo") + F.col("k") * (F.col("hi") - F.col("lo")) / (points - 1)
@@ -165,7 +171,7 @@ def zscore(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """
     num = numeric_view(df, columns)
     fitted = num.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(columns)],
-                     *[F.stddev_samp(c).alias(f"s{i}") for i, c in enumerate(columns)]).first()
+                     *[F.when(_varies(c), F.stddev_samp(c)).alias(f"s{i}") for i, c in enumerate(columns)]).first()
     out = [F.col(key)]
     base = df.select(key, *[present(df, c).cast("double").alias(c) for c in columns])
     for i, c in enumerate(columns):

@@ -130,4 +130,4 @@ def test_quarantine_of_a_feed_in_files(spark):
     found = {(r.kafka_partition, r.kafka_offset): (r.file_no, r.reason) for r in streams.loan_feed_quarantine(spark, work.path()).collect()}
     assert found == {(0, 1): (1, "invalid_json"), (0, 2): (1, "not_an_object"), (0, 3): (2, "no_loan_id"), (0, 4): (2, "no_loan_id"),
                      (0, 5): (2, "invalid_json"), (0, 6): (2, "not_an_object"), (1, 0): (1, "invalid_json"),
-                     (1, 2): (1, "not_an_object"), (1, 3): (1, "no_loan_id")}
+                     (1, 1): (1, "no_loan_id"), (1, 2): (1, "not_an_object"), (1, 3): (1, "no_loan_id")}

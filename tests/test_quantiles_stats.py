@@ -159,3 +159,12 @@ def test_profile_options(spark):
     assert kept == {("t", "a"): 2, ("t", None): 1} and dropped == {("t", "a"): 2}
     fractions, incomplete = profile.completeness(df)
     assert incomplete == 2 and [r.column_name for r in fractions.collect()] == ["t", "x"]
+
+
+def test_constant_columns_have_no_statistics(spark):
+    # 0.1 cannot be written exactly, so sums over several partitions leave a constant column a tiny variance.
+    rows = spark.range(44).selectExpr("id", "0.1D AS flat", "cast(id AS double) AS rising").repartition(4, "id")
+    found = {(r.column_a, r.column_b): r["corr"] for r in stats.correlation_matrix(rows, ["flat", "rising"]).collect()}
+    assert found == {("flat", "flat"): None, ("flat", "rising"): None, ("rising", "flat"): None, ("rising", "rising"): 1.0}
+    assert {r.flat_z for r in stats.zscore(rows, ["flat", "rising"], "id").collect()} == {None}
+    assert {r.column_name for r in stats.kernel_density(rows, ["flat", "rising"], 5).collect()} == {"rising"}

@@ -62,10 +62,14 @@ def test_decoding_odd_values(spark):
         (None, '{"Loan Id": 1e3, "Grade": 12.5, "Int Rate": "abc", "Pymnt Plan": "yes", "Annual Inc": NaN}', "t", 0, 0, None),
         (None, '{"Loan Id": 7.0, "Grade": "9", "Term": 36, "Pymnt Plan": true, "Loan Amount": 1000}', "t", 0, 1, None),
         (None, '{}', "t", 0, 2, None),
+        (None, '{"Loan Id": "12", "Zip Code": 123, "Pymnt Plan": "true", "Emp Title": "\\"NaN\\"", "Type": NaN,'
+               ' "Description": "says \\"Loan Id\\": \\"9\\""}', "t", 0, 4, None),
         (None, 'null', "t", 0, 3, None),
     ]
     got = {r.kafka_offset: r for r in decode.decode_feed(spark.createDataFrame(rows, decode.FEED_SCHEMA)).collect()}
-    assert set(got) == {0, 1, 2}
+    assert set(got) == {0, 1, 2, 4}
     assert (got[0].loan_id, got[0].grade, got[0].int_rate, got[0].pymnt_plan, got[0].annual_inc) == (1000, None, None, None, None)
-    assert (got[1].loan_id, got[1].grade, got[1].term, got[1].pymnt_plan, got[1].loan_amount) == (7, 9, "36", True, 1000.0)
+    assert (got[1].loan_id, got[1].grade, got[1].term, got[1].pymnt_plan, got[1].loan_amount) == (7, None, None, True, 1000.0)
+    assert (got[4].loan_id, got[4].zip_code, got[4].pymnt_plan, got[4].emp_title, got[4].type) == (None, None, None, '"NaN"', None)
+    assert got[4].description == 'says "Loan Id": "9"'
     assert got[2].loan_id is None
