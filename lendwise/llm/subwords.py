@@ -19,7 +19,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Bytes of text whose distinct pieces are encoded together.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 6 << 20
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -96,7 +96,7 @@ class ByteCoder:
 class PieceTable:
     """Ids of the pieces met lately. It lives as long as the worker and is started anew when full."""
 
-    def __init__(self, coder: ByteCoder, most: int = 1_000_000):
+    def __init__(self, coder: ByteCoder, most: int = 600_000):
         self.coder, self.most = coder, most
         self.pieces = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.large_list(pa.uint32()))

@@ -1,7 +1,7 @@
 """Token ids of documents in compact binary files.
 
 Documents are written in ascending order of their key, one file per range of keys. A file is a
-sequence of blocks, each of about 16 MB of text. Within a block ids are replaced by their rank by
+sequence of blocks, each of about 6 MB of text. Within a block ids are replaced by their rank by
 frequency, and each rank takes as few whole bytes as it needs (one for the 256 most frequent ids).
 The lengths stand apart from the ranks in control bytes, two bits an id, so a reader finds all
 lengths by one table lookup and needs no loop over ids.
@@ -102,6 +102,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
             for part in _pack_block(group.column(0), sizes + 1, ids):
                 out.write(part)
             documents, total = documents + len(sizes), total + len(ids)
+    pa.default_memory_pool().release_unused()  # the worker goes on to other tasks
     yield pa.record_batch([[number], [uri], [documents], [total]], ["number", "file", "documents", "ids"])
 
 
