@@ -45,12 +45,14 @@ LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.ui
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct ids by frequency, control bytes and rank bytes of ``ids``."""
-    counts = np.bincount(ids)
-    distinct = np.flatnonzero(counts)
-    distinct = distinct[np.argsort(-counts[distinct], kind="stable")]
+    # Ids of a vocabulary are small enough to be places in a table; others are numbered first.
+    known, place = (None, ids) if ids.max(initial=0) < 1 << 22 else np.unique(ids, return_inverse=True)
+    counts = np.bincount(place)
+    order = np.flatnonzero(counts)
+    order = order[np.argsort(-counts[order], kind="stable")]
     rank = np.empty(len(counts), "<u4")
-    rank[distinct] = np.arange(len(distinct), dtype="<u4")
-    ranks = rank[ids]
+    rank[order] = np.arange(len(order), dtype="<u4")
+    ranks, distinct = rank[place], order if known is None else known[order]
     lengths = 1 + (ranks >= 1 << 8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[:len(ids)] = lengths - 1
