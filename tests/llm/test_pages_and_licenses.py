@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,29 @@ def test_declared_articles():
     assert main_text.read_blocks("") == (False, [])
 
 
+def test_words_in_attributes_drop_nothing():
+    for heading in ("navigation", "related", "comments"):
+        assert main_text.read_blocks(f'<article><h2 id="{heading}">Title</h2><p>Text.</p></article>') == (True, ["Title", "Text."])
+    assert main_text.read_blocks('<article><p>To <a title="a hidden gem" href=x?a=b>the old mill</a> and on.</p></article>') == (
+        True, ["To the old mill and on."])
+    assert main_text.read_blocks("<article><p title=it's>One.</p><p title='a > b'>Two.</p></article>") == (True, ["One.", "Two."])
+    assert main_text.read_blocks('<article><p style="Display : none">no</p><p data-x="role=main" HIDDEN>no</p><p>One.</p></article>') == (
+        True, ["One."])
+
+
+def test_runs_are_counted_on_every_page_that_has_them():
+    draw = np.random.default_rng(3)
+    for size in (1, 2, 3, 6):
+        tokens, pages = draw.integers(0, 3, 400), np.sort(draw.integers(0, 12, 400))
+        direct = {}
+        for at in range(len(tokens) - size + 1):
+            if pages[at] == pages[at + size - 1]:
+                direct.setdefault(tuple(tokens[at:at + size]), set()).add(pages[at])
+        places, counts = main_text.count_pages(tokens, pages, size)
+        found = {tuple(tokens[at:at + size]): n for at, n in zip(places, counts)}
+        assert found == {run: len(on) for run, on in direct.items()} and len(places) == len(direct)
+
+
 def test_layout_around_an_article_does_not_drop_it():
     article, rest = "<article><h1>Title</h1><p>The whole story.</p></article>", "<p>elsewhere</p>"
     for label in ("content-sidebar-wrap", "no-sidebar", "has-banner", "wide sidebar", "banner"):
@@ -94,12 +118,18 @@ def test_shared_passages_stay_whatever_the_size_of_the_groups(spark, monkeypatch
 
 
 def test_every_known_notice_names_its_subject(spark):
-    assert licenses.known_notices(spark).filter(~licenses.names_subject(F.col("paragraph"))).count() == 0
+    known = licenses.known_notices(spark).filter(F.col("label") < licenses.UNKNOWN)
+    assert known.filter(~licenses.names_subject(F.col("paragraph"))).count() == 0
+    own = licenses.own_pairs(licenses.known_notices(spark)).groupBy("label").agg(F.collect_list("pair").alias("own"))
+    pairs = F.filter(licenses.word_grams(F.col("paragraph")), lambda g: g.contains(" "))
+    lacking = known.join(own, "label").filter(~F.arrays_overlap(pairs, "own")).select("paragraph").collect()
+    assert [row.paragraph for row in lacking] == []
 
 
 def test_licence_families(spark):
     ordinary = [f"The committee met on day {i} and talked about the budget of road {i % 7}." for i in range(300)]
-    ordinary += ["The software shop sold a program.", "She got her driving licence last May.", "Permission to land was given at noon."]
+    ordinary += ["The software shop sold a program.", "She got her driving licence last May.", "Permission to land was given at noon.",
+                 "Available under the Unlicense.", "Licensed under the GNU Free Documentation License.", "Released under the Elastic License."]
     # Wordings that are not among the notices.
     wanted = {"This file is released under the terms of the MIT License.": "MIT",
               "This project is licensed under the Apache License, Version 2.0 (the License).": "Apache",
