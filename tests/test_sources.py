@@ -98,6 +98,22 @@ def test_page_extraction_odd_markup(spark):
     assert got == [(1, 1, "New Mexico", "NM"), (1, 2, "A <b> &lt;", "ZZ")]
 
 
+def test_page_extraction_follows_the_markup(spark):
+    # made-up pages: end tags left out, a row in a comment, tables in cells, quotation marks in attributes
+    row = "<tr><td>{}<td>State<td>{}"
+    nested = "<table><tbody><tr><td>Inner</td><td>k</td><td>IN</td></tr></tbody></table>"
+    pages = {
+        1: "<table><tbody>" + row.format("Ohio", "OH") + row.format("Utah", "UT") + "</table><p>after</p>",
+        2: "<table><tbody><!-- <tr><td>Gone</td><td>k</td><td>GO</td></tr> -->" + row.format("Iowa<!-- x -->", "IA") + "</tbody></table>",
+        3: f"<table><tbody><tr><td>Outer {nested}</td><td>k</td><td>OU</td></tr>" + row.format("Maine", "ME") + "</tbody></table>",
+        4: "<table><thead><tr><td>a<td>b<td>c<tbody>" + row.format("<b title='1 > 0' lang=it's>Texas</b>", "TX") + "<tfoot>" + row.format("no", "NO"),
+        5: "<table><tbody><tr><th>Head<td>Guam<td>k<td>GU<script>'<td>'</script></table>",
+        6: None, 7: "", 8: "<tbody><tr><td>cut<td>k<td>C"}
+    got = sorted(tuple(r) for r in extract_name_code(spark.createDataFrame([*pages.items()], "page_id long, html string")).collect())
+    assert got == [(1, 1, "Ohio", "OH"), (1, 2, "Utah", "UT"), (2, 1, "Iowa", "IA"), (3, 1, "Outer InnerkIN", "OU"), (3, 2, "Inner", "IN"),
+                   (3, 3, "Maine", "ME"), (4, 1, "Texas", "TX"), (5, 1, "Guam", "GU"), (8, 1, "cut", "C")]
+
+
 def test_sample_is_seeded_and_partition_independent(spark, mid_dir):
     a = batch.loan_sample(spark, mid_dir, 0.1, 7)
     n = read_table(spark, mid_dir, "loan_extract").count()
