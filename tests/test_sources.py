@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendwise.jobs import batch
 from lendwise.schema import RAW_SCHEMA
+from lendwise.sources import files
 from lendwise.sources.files import read_csv, read_table, write_csv
 from lendwise.sources.pages import extract_name_code
 from lendwise.workspace import Workspace
@@ -149,6 +150,16 @@ def test_csv_to_parquet_and_compacted_write(spark):
     assert len([f for f in os.listdir(os.path.join(folder, "one")) if f.endswith(".parquet")]) == 1
 
 
+def test_csv_files_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(files, "CSV_FILE_ROWS", 10)
+    target = Workspace(spark, name="csv").path("out")
+    write_csv(spark.range(35).coalesce(1).withColumn("note", F.lit("two\nlines")), target)
+    back = read_csv(spark, target, "id long, note string")
+    per_file = back.groupBy(F.input_file_name()).count().collect()
+    assert sorted(row["count"] for row in per_file) == [5, 10, 10, 10]
+    assert sorted(map(tuple, back.collect())) == [(i, "two\nlines") for i in range(35)]
+
+
 def test_enrich_with_repeated_dimension_keys(spark):
     from lendwise.operators.relational import conform_to_schema, enrich_with_default, top_n
     from pyspark.sql import types as T
