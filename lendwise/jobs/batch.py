@@ -45,7 +45,7 @@ def impute_emp_length_by_group(spark: SparkSession, directory: str) -> DataFrame
         "loan_id", "grade", tidy_upper("home_ownership").alias("home_ownership"),
         tidy_lower("emp_title").alias("emp_title"), "annual_inc", "emp_length")
     df = fill.fill_group_mode(df, "emp_title", ["grade", "home_ownership"], ws)
-    df = fill.fill_group_mode(df, "emp_length", ["emp_title", "annual_inc"], ws)
+    df = fill.fill_group_mode(df, "emp_length", ["emp_title", "annual_inc"], ws, many_groups=True)
     return df.select("loan_id", "emp_title", "annual_inc",
                      parse_emp_length("emp_length", 0).alias("emp_length"))
 

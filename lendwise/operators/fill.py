@@ -32,24 +32,28 @@ def _attach(df: DataFrame, stats: DataFrame, keys: Sequence[str], ws: Workspace
 
 
 def fill_group_mode(df: DataFrame, column: str, keys: Sequence[str], ws: Workspace | None = None,
-                    fallback: bool = True) -> DataFrame:
+                    fallback: bool = True, many_groups: bool = False) -> DataFrame:
     """Fill NULLs of ``column`` with the most frequent value of rows sharing ``keys``.
 
     A row whose group has no value, or whose key is NULL, takes the most
     frequent value of the whole table (when ``fallback``). Ties: smallest value.
 
     With a workspace the (keys, value) counts are written once and serve both
-    the group modes and the overall mode. The table is read once; Spark
-    broadcasts the modes when they are small, and else splits hot groups.
+    the group modes and the overall mode. Spark broadcasts the modes when they are
+    small. Where the groups grow with the table, pass ``many_groups``: then only
+    rows that lack a value are joined, and the others are not shuffled. This reads
+    the table twice.
     """
     counts = modes.value_counts(df, column, keys)
     if ws is not None:
         counts = ws.materialize(counts, f"counts_{column}_by_{'_'.join(keys)}")
     group = modes.group_modes(counts, column, keys, "_group_mode")
     overall = modes.overall_mode(counts, column) if fallback else None
-    fill = F.coalesce(F.col(column), F.col("_group_mode"), F.lit(overall).cast(df.schema[column].dataType))
-    joined = df.join(group, on=list(keys), how="left")
-    return _keep_order(joined.withColumn(column, fill), df.columns)
+    lacking = df.where(F.col(column).isNull()) if many_groups else df
+    filled = _keep_order(lacking.join(group, on=list(keys), how="left").withColumn(column, F.coalesce(column, "_group_mode")), df.columns)
+    if many_groups:
+        filled = df.where(F.col(column).isNotNull()).union(filled)
+    return filled.withColumn(column, F.coalesce(F.col(column), F.lit(overall).cast(df.schema[column].dataType)))
 
 
 def fill_group_mean(df: DataFrame, column: str, keys: Sequence[str],

@@ -58,7 +58,7 @@ def clean(df: DataFrame, ws: Workspace | None = None) -> DataFrame:
     out = fill_group_mode(out, "emp_title", ["grade", "home_ownership"], ws)
     out = fill_group_mean(out, "int_rate", ["grade"], ws)
     out = fill_from_column(out, "annual_inc_joint", "annual_inc")
-    out = fill_group_mode(out, "emp_length", ["emp_title", "annual_inc"], ws)
+    out = fill_group_mode(out, "emp_length", ["emp_title", "annual_inc"], ws, many_groups=True)
     replaced = {
         "emp_length": parse_emp_length("emp_length", under_one=0),
         "home_ownership": recode(F.col("home_ownership"), OWNERSHIP_RECODES),

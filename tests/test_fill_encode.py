@@ -7,6 +7,8 @@ from lendwise.operators.encode import (
     apply_label_codes, collect_levels, decode_one_hot, fit_label_codes, fit_levels, one_hot,
 )
 from lendwise.operators.lookup import merge_lookup
+from lendwise.plans import cleaning
+from lendwise.schema import RAW_SCHEMA
 from lendwise.workspace import Workspace
 
 
@@ -25,6 +27,22 @@ def test_group_mode_ties_and_fallback(spark):
     assert out[1] == "2 years" and out[9] == "2 years"  # present values are kept
 
 
+def test_many_groups_join_only_incomplete_rows(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (2, "a", None), (2, "a", None), (3, "b", None), (4, None, "y"), (5, None, None)]
+    df = spark.createDataFrame(rows, "id int, k string, v string")
+    one = fill.fill_group_mode(df, "v", ["k"], Workspace(spark))
+    many = fill.fill_group_mode(df, "v", ["k"], Workspace(spark), many_groups=True)
+    assert many.schema == one.schema
+    assert sorted(map(tuple, many.collect()), key=str) == sorted(map(tuple, one.collect()), key=str)
+
+
+def test_clean_stage_shuffles_only_rows_without_length(spark):
+    loans = spark.createDataFrame([(None,) * len(RAW_SCHEMA)] * 2, RAW_SCHEMA)
+    cleaned = cleaning.clean(loans, Workspace(spark))
+    lacking = [line for line in cleaned._jdf.queryExecution().optimizedPlan().toString().splitlines() if "isnull(emp_length" in line]
+    assert lacking  # the rows joined with the lengths of their group are those that lack one
+
+
 def test_group_mean_and_median(spark):
     df = spark.createDataFrame([(1, 1, 0.1), (2, 1, 0.2), (3, 1, 0.6), (4, 1, None), (5, 2, None), (6, None, None)],
                                "id int, g int, r double")
