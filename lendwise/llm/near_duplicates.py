@@ -5,10 +5,12 @@
 2. Nodes that share a band are candidates. A band shared by very many nodes does not make all pairs:
    in each round every node is compared with one head only, and confirmed links join nodes into groups.
    The first heads are the nodes in the fullest bands, which are the originals of many copies. After these
-   rounds most bands hold one group. Only nodes of different groups in the same band are still compared
-   with each other, so no link between groups is missed.
+   rounds most bands hold one group. In the others every node is compared with the band's fullest node once
+   more. Two nodes can only be similar if both are similar to it, if they share enough shingles that it lacks,
+   or if their sizes allow for a link without any. An index of these shingles finds such pairs, so no link
+   between groups is missed, and copies that are not quite similar enough to each other do not make all pairs.
 3. A candidate counts as a link when the similarity of the full shingle sets reaches the threshold.
-   Set sizes and signatures drop hopeless candidates before texts are fetched.
+   In the rounds, set sizes and signatures drop hopeless candidates before texts are fetched.
 4. Union-find over the links gives the groups, and each group's smallest id names it.
 
 With 32 bands of 4, a pair at a similarity of 0.75 shares no band once in 190,000 cases; more similar
@@ -21,6 +23,8 @@ the smallest id of its group, or NULL if it has none; an empty table gives no ro
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -37,8 +41,11 @@ SIMILAR_PERCENT = 75
 #: fewer than this once in 63,000 cases.
 LEAST_AGREEING = 75
 HEAD_ROUNDS = 3
+#: Sizes of sets in one class differ by less than this factor.
+SIZE_STEP = 1.05
 
 _SIGNED = "struct<node:binary,n_shingles:bigint,signature:array<bigint>,bands:array<bigint>>"
+_COMPARED = "struct<n:bigint,shared:bigint,linked:boolean,rest:array<bigint>>"
 
 
 def _sign_batch(texts: pa.Array) -> pa.Array:
@@ -118,15 +125,93 @@ def _pairs_with_heads(held: DataFrame, nodes: DataFrame, turn: int) -> DataFrame
     return pairs.filter(_likely("n_one", "n_other", "signature_one", "signature_other")).select("one", "other", "a", "b")
 
 
-def _pairs_across_groups(held: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
-    """Likely pairs of different groups in the same band; the join itself drops all others."""
-    mixed = held.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low <> high").select("band")
-    open_bands = work.materialize(held.join(mixed, "band").join(nodes.select("node", "n_shingles", "signature"), "node"), "open-bands")
-    other = open_bands.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "group", "n_shingles", "signature")])
-    across = ((open_bands["band"] == other["band"]) & (F.col("node") < F.col("other_node")) & (F.col("group") != F.col("other_group"))
-              & _likely("n_shingles", "other_n_shingles", "signature", "other_signature"))
-    return open_bands.join(other, across).select(
-        F.col("node").alias("one"), F.col("other_node").alias("other"), F.col("group").alias("a"), F.col("other_group").alias("b")).distinct()
+def _compare_batch(texts: pa.Array, heads: pa.Array) -> pa.Array:
+    """Sizes of each text's shingle set and of what it shares with its head's set, whether they are similar, and the rest."""
+    found, known = [], {}
+    coded = heads.dictionary_encode()  # a head stands beside many texts
+    for own, i in zip(shingle_sets(texts), coded.indices.to_pylist()):
+        if i not in known:
+            known[i] = shingle_sets(coded.dictionary.slice(i, 1))[0]
+        rest = np.setdiff1d(own, known[i], assume_unique=True)
+        shared = len(own) - len(rest)
+        found.append((len(own), shared, 100 * shared >= SIMILAR_PERCENT * (len(own) + len(known[i]) - shared), rest.view(np.int64)))
+    n, shared, linked, rest = zip(*found) if found else ((), (), (), ())
+    return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(shared, pa.int64()), pa.array(linked, pa.bool_()),
+                                       pa.array(rest, pa.list_(pa.int64()))], names=["n", "shared", "linked", "rest"])
+
+
+def _least_shared(sizes: Column) -> Column:
+    """Shingles that two similar sets share at least, from the sum of their sizes."""
+    return F.ceil(SIMILAR_PERCENT * sizes / (100 + SIMILAR_PERCENT))
+
+
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n) / math.log(SIZE_STEP))
+
+
+def _smaller_sizes(n: Column) -> Column:
+    """Size classes of the sets that are no larger than one of ``n`` shingles and may be similar to it."""
+    return F.sequence(_size_class(SIMILAR_PERCENT * n / 100), _size_class(n))
+
+
+def _pairs_by_rest(compared: DataFrame) -> DataFrame:
+    """Pairs that share enough shingles which their head lacks.
+
+    Two sets that must share k shingles share one of those left when each drops its k - 1 most common ones.
+    """
+    each = compared.select("head", "node", "group", "linked", "n", "shared", F.explode("rest").alias("shingle"))
+    common = (each.groupBy("head", "shingle").agg(F.count("*").alias("holders"), F.min("group").alias("low"), F.max("group").alias("high"))
+              .filter("low <> high").select("head", "shingle", "holders"))
+    rests = (each.join(common, ["head", "shingle"]).groupBy("head", "node", "group", "linked", "n", "shared")
+             .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("rest")))
+
+    def rarest(sets: DataFrame, sizes: Column, end: str) -> DataFrame:
+        dropped = F.greatest(_least_shared(sizes) - F.col("shared") - 1, F.lit(0))
+        kept = F.slice("rest", F.lit(1), F.greatest(F.size("rest") - dropped, F.lit(0)).cast("int"))
+        return sets.select("head", "size", F.explode(kept["shingle"]).alias("shingle"),
+                           *[F.col(c).alias(f"{c}_{end}") for c in ("node", "group", "linked", "n", "shared")])
+
+    smaller = rarest(rests.withColumn("size", _size_class(F.col("n"))), 2 * F.col("n"), "one")
+    larger = rarest(rests.withColumn("size", F.explode(_smaller_sizes(F.col("n")))),
+                    F.col("n") + F.floor(F.pow(F.lit(SIZE_STEP), "size")), "other")
+    return smaller.join(larger, ["head", "size", "shingle"]).filter(
+        "group_one <> group_other and not (linked_one and linked_other) and (n_one < n_other or n_one = n_other and node_one < node_other)")
+
+
+def _pairs_by_head(compared: DataFrame) -> DataFrame:
+    """Pairs that may be similar by the shingles alone that both share with their head."""
+    columns = ("node", "group", "n", "shared")
+    # Sizes up to which a set can be similar to this one without other shingles.
+    most = F.least(100 * F.col("n") / SIMILAR_PERCENT, (100 + SIMILAR_PERCENT) * F.col("shared") / SIMILAR_PERCENT - F.col("n"))
+    apart = compared.filter(~F.col("linked")).withColumn("most", most).filter(100 * F.col("most") >= SIMILAR_PERCENT * F.col("n"))
+    one = apart.select("head", F.explode(F.sequence(_size_class(SIMILAR_PERCENT * F.col("n") / 100), _size_class(F.col("most")))).alias("size"),
+                       *[F.col(c).alias(f"{c}_one") for c in columns])
+    other = compared.select("head", _size_class(F.col("n")).alias("size"), *[F.col(c).alias(f"{c}_other") for c in columns])
+    return one.join(other, ["head", "size"]).filter(
+        (F.col("group_one") != F.col("group_other"))
+        & (_least_shared(F.col("n_one") + F.col("n_other")) <= F.least("shared_one", "shared_other")))
+
+
+def _links_across_groups(held: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
+    """All links between different groups in the same band.
+
+    Copies of one text that are not quite similar enough to each other share little but that text's own shingles.
+    So every node is compared with its band's head. Of nodes that are not both linked to it, only those are compared
+    with each other whose sizes and shingles, inside and outside the head's set, allow for a link.
+    """
+    rank = F.struct(-F.col("crowd"), "node", "group")
+    heads = (held.groupBy("band").agg(F.min(rank).alias("first"), F.min("group").alias("low"), F.max("group").alias("high"))
+             .filter("low <> high").select("band", F.col("first.node").alias("head"), F.col("first.group").alias("head_group")))
+    met = work.materialize(held.join(heads, "band").select("node", "group", "head", "head_group").distinct(), "met-heads")
+    for end in ("node", "head"):
+        met = met.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
+    compared = work.materialize(
+        met.select("node", "group", "head", "head_group", F.arrow_udf(_compare_batch, _COMPARED)("text_node", "text_head").alias("c"))
+        .select("node", "group", "head", "head_group", "c.*"), "compared")
+    ends = [F.col("node_one").alias("one"), F.col("node_other").alias("other"), F.col("group_one").alias("a"), F.col("group_other").alias("b")]
+    pairs = _pairs_by_rest(compared).select(*ends).unionByName(_pairs_by_head(compared).select(*ends)).distinct()
+    to_heads = compared.filter("linked and group <> head_group").select(F.col("group").alias("a"), F.col("head_group").alias("b"))
+    return to_heads.unionByName(_confirm(pairs, texts, work, "links-across"))
 
 
 def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
@@ -152,9 +237,10 @@ def group_near_duplicates(docs: DataFrame, key: str) -> DataFrame:
 
     for turn in range(HEAD_ROUNDS + 1):
         held = buckets.select("node", "band").join(groups, "node")
-        pairs = _pairs_with_heads(held, nodes, turn) if turn < HEAD_ROUNDS else _pairs_across_groups(held, nodes, work)
+        links = (_confirm(_pairs_with_heads(held, nodes, turn), texts, work, f"links-{turn}") if turn < HEAD_ROUNDS
+                 else _links_across_groups(held, texts, work))
         # Groups carry over, so only the new links between them are joined.
-        joined = connect(_confirm(pairs, texts, work, f"links-{turn}"), work, f"round-{turn}")
+        joined = connect(links, work, f"round-{turn}")
         joined = joined.select(F.col("node").alias("group"), F.col("group").alias("joined"))
         groups = work.materialize(groups.join(joined, "group", "left").select(
             "node", "crowd", F.coalesce("joined", "group").alias("group")), f"groups-{turn}")
