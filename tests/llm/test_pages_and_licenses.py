@@ -148,7 +148,8 @@ def test_licence_families(spark):
 
 def test_every_ordinary_paragraph_counts_for_the_cut(spark):
     lines = spark.range(12000).selectExpr("concat('You may obtain a copy of book ', id, ' at the shop ', if(id % 1500 = 7, 'in compliance with the', 'by')) AS paragraph")
-    model, cut = licenses.fit_classifier(lines.withColumn("text", F.col("paragraph")))
+    lines = licenses.add_features(lines)
+    model, cut = licenses.fit_classifier(lines)
     held_out = lines.filter(F.pmod(F.xxhash64("paragraph", F.lit(1)), F.lit(2)) == 1)
     highest = licenses._classify(held_out, model).agg(F.max("probability")).first()[0]
     assert cut == max(0.5, highest) and highest > 0.001
